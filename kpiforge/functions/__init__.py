@@ -48,7 +48,7 @@ def batch_day_checked(c) -> Column:
     text = col_(c).cast("string")
     return F.when(
         (F.length(text) == 12) & text.rlike("^[0-9]{12}$"),
-        F.try_to_date(F.substring(text, 1, 8), F.lit("yyyyMMdd")),
+        F.try_to_date(F.substring(text, 1, 8), "yyyyMMdd"),
     )
 
 

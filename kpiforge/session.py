@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 BASE_CONF = {
@@ -69,6 +72,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark) or fallback
 
 
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run of a job (stage tables, stream checkpoints, exported files).
+
+    It lies in the shared checkpoint folder the cluster names. Only a local-mode session without one
+    gets a local temporary checkpoint folder, set as the session's own.
+    """
+    current = checkpoint_dir(spark)
+    if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for job output")
+        current = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="kpiforge-checkpoints-"))
+    return f"{current.rstrip('/')}/kpiforge-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, or an error telling the caller to configure ``spark.checkpoint.dir``."""
     current = checkpoint_dir(spark)

@@ -8,11 +8,15 @@ share one shuffle through exchange reuse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiforge.operators.checks import check_stage_counts, check_unique_key
+from kpiforge.session import work_dir
+from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text, replace_table
 from kpiforge.sources.tables import Tables
-from kpiforge.telecom import bands, base, campaigns, sites, switch, traffic
-from kpiforge.telecom.config import DEFAULT_SCOPE, Scope
+from kpiforge.streaming.segmentation_streams import update_daily_traffic, update_switch_daily
+from kpiforge.telecom import bands, base, campaigns, loads, sites, switch, traffic
+from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, Scope
 
 
 class Segmentation:
@@ -321,3 +325,108 @@ REFERENCE_SQL = {
     "check_unique_crm_key": CHECK_UNIQUE_KEY_SQL,
     "check_segmentation_stage_counts": CHECK_STAGE_COUNTS_SQL,
 }
+
+
+# --- loads, stage tables, exports and streams ---------------------------------------------------------
+# These jobs write. Each run writes into a fresh folder of the session's checkpoint area and returns
+# what it wrote, read back.
+
+
+def traffic_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "traffic-load")
+    return loads.load_traffic_batches(Tables(spark, tables_dir)["traffic"], f"{root}/traffic_daily", f"{root}/quarantine")
+
+
+def signalling_family_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "signalling-load")
+    return loads.load_signalling_family(Tables(spark, tables_dir)["signalling"], f"{root}/signalling")
+
+
+def app_usage_family_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "app-usage-load")
+    return loads.load_app_usage_family(Tables(spark, tables_dir)["app_usage"], f"{root}/app_usage")
+
+
+STAGE_TABLE = "kpiforge_crm_plan_split"
+
+
+def stage_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replace_table(base.plan_split(Tables(spark, tables_dir)["crm"]), STAGE_TABLE, "parquet")
+
+
+def export_campaign_lists(s: Segmentation, root: str) -> DataFrame:
+    """Write both lists as headed CSV folders under ``root`` and return them as read back."""
+    frames = []
+    for list_name, df in (("postpaid", s.postpaid_campaign), ("prepaid", s.prepaid_campaign)):
+        path = f"{root}/{list_name}"
+        export_csv(df, path)
+        back = read_csv_as_text(s.t.spark, path, EXPORT_LAYOUT)
+        frames.append(back.select(F.lit(list_name).alias("list_name"), *EXPORT_LAYOUT))
+    return frames[0].unionByName(frames[1])
+
+
+def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_campaign_lists(Segmentation(spark, tables_dir), work_dir(spark, "campaign-lists"))
+
+
+def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return describe_table(Tables(spark, tables_dir)["traffic"])
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Tables(spark, tables_dir)["traffic"].limit(20)
+
+
+def tel_daily_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "daily-traffic-stream")
+    return update_daily_traffic(
+        spark, tables_dir, Tables(spark, tables_dir)["terminals"], f"{root}/daily_traffic", f"{root}/checkpoint",
+        file_glob="traffic.parquet",
+    )
+
+
+def tel_switch_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "switch-daily-stream")
+    return update_switch_daily(
+        spark, tables_dir, Tables(spark, tables_dir)["terminals"], f"{root}/switch_daily", f"{root}/checkpoint",
+        file_glob="signalling.parquet",
+    )
+
+
+APP_USAGE_FAMILY_SQL = """
+SELECT app, msisdn, ran_ne_id, rat, l4_ul_throughput, l4_dw_throughput,
+       CASE app WHEN 0 THEN 'streaming' WHEN 1 THEN 'voip' WHEN 2 THEN 'ftp' WHEN 3 THEN 'other'
+                WHEN 4 THEN 'file_access' WHEN 5 THEN 'messaging' WHEN 6 THEN 'browsing' WHEN 7 THEN 'email' END
+         AS app_name
+FROM app_usage
+"""
+
+SIGNALLING_FAMILY_SQL = """
+SELECT node, msisdn, imsi, imei, sv, proc_starttime, proc_type, dcnr, proc_succed_flag,
+       CAST(to_timestamp(proc_starttime) AT TIME ZONE 'UTC' AS DATE) AS myday
+FROM signalling
+"""
+
+TRAFFIC_BATCH_LOAD_SQL = """
+SELECT *, CAST(strptime(substr(CAST(batchno AS VARCHAR), 1, 8), '%Y%m%d') AS DATE) AS day
+FROM traffic
+WHERE length(CAST(batchno AS VARCHAR)) = 12 AND msisdn IS NOT NULL
+  AND try_strptime(substr(CAST(batchno AS VARCHAR), 1, 8), '%Y%m%d') IS NOT NULL
+"""
+
+TABLE_DESCRIBE_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name AS col_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                      ELSE lower(data_type) END AS data_type
+FROM (SELECT row_number() OVER () AS column_index, column_name, column_type AS data_type
+      FROM (DESCRIBE SELECT * FROM traffic)) d
+"""
+
+REFERENCE_SQL.update({
+    "app_usage_family_load": APP_USAGE_FAMILY_SQL,
+    "signalling_family_load": SIGNALLING_FAMILY_SQL,
+    "traffic_batch_load": TRAFFIC_BATCH_LOAD_SQL,
+    "stage_table_replace": base.PLAN_SPLIT_SQL,
+    "tel_daily_traffic_stream": traffic.DAILY_TRAFFIC_SQL,
+    "tel_switch_daily_stream": switch.SWITCH_DAILY_SQL,
+})
