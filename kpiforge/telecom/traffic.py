@@ -55,10 +55,13 @@ def scoped_traffic(traffic: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
 
 
 def daily_totals(traffic: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """``day, msisdn, tac, rat, bytes_zero, bytes_both``: the single reduction of the traffic table.
+    """``day, msisdn, tac, rat, bytes_zero, bytes_both, radio``: the single reduction of the traffic table.
 
     A hash aggregation with map-side partial sums; null keys form their own groups and repeated
-    records all count.
+    records all count. ``radio`` repeats the group's ``rat`` as an aggregate output. Stages select
+    radios through it: a filter on a grouping column would be pushed below the reduction into each
+    stage's own scan, while a filter on ``radio`` stays above it, so every stage reads the same
+    reduced rows and one scan and shuffle of the traffic table serves them all.
     """
     return (
         scoped_traffic(traffic, scope)
@@ -66,6 +69,7 @@ def daily_totals(traffic: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         .agg(
             F.sum(zero_filled_bytes()).alias("bytes_zero"),
             F.sum(both_sides_bytes()).alias("bytes_both"),
+            F.max("rat").alias("radio"),
         )
     )
 
@@ -200,7 +204,7 @@ def traffic_5g(daily: DataFrame, terminals: DataFrame, min_bytes: int = MIN_5G_B
     The volume floor is applied to the aggregated rows before the catalogue join, so the join only
     sees qualifying rows.
     """
-    qualifying = daily.where((F.col("rat") == RAT_5G) & (F.col("bytes_both") > min_bytes))
+    qualifying = daily.where((F.col("radio") == RAT_5G) & (F.col("bytes_both") > min_bytes))
     return capable_traffic(qualifying, terminals)
 
 
@@ -249,7 +253,7 @@ def legacy_traffic(daily: DataFrame, terminals: DataFrame, min_bytes: int = MIN_
 
     The floor applies per (day, msisdn, tac, rat), not per day.
     """
-    qualifying = daily.where(F.col("rat").isin(list(LEGACY_RATS)) & (F.col("bytes_both") > min_bytes))
+    qualifying = daily.where(F.col("radio").isin(list(LEGACY_RATS)) & (F.col("bytes_both") > min_bytes))
     return qualifying.join(catalogue_descriptions(terminals), "tac").select(
         "day", "msisdn", "tac", *ATTRS, "rat", bytes_to_gib("bytes_both").alias("ps_traffic_gb")
     )
