@@ -41,7 +41,9 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) key_bounds", properties=properties
     ).first()
-    return (None, None) if bounds is None else (bounds[0], bounds[1])
+    if bounds is None or bounds[0] is None:
+        return None, None
+    return int(bounds[0]), int(bounds[1])
 
 
 def import_in_ranges(

@@ -70,40 +70,3 @@ def describe_table(df: DataFrame) -> DataFrame:
     """``position, col_name, data_type`` of each column, in table order (type names in lower case)."""
     rows = [(i + 1, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, "position int, col_name string, data_type string")
-
-
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    num_partitions: int,
-    properties: dict[str, str] | None = None,
-    table_schema: str | None = None,
-) -> DataFrame:
-    """Import a database table in ``num_partitions`` parallel range reads on ``partition_column``.
-
-    The bounds come from the source itself (one ``min``/``max`` query), so every row falls in a range
-    whatever the data; the first range also takes rows whose partition column is null, so those are
-    imported once. ``table_schema`` (Spark DDL) fixes the column types, e.g. money as decimal(18,2).
-    """
-    props = dict(properties or {})
-    bounds = (
-        spark.read.jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-            properties=props,
-        ).collect()[0]
-    )
-    if table_schema:
-        props["customSchema"] = table_schema
-    if bounds["lo"] is None:
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=int(bounds["lo"]),
-        upperBound=int(bounds["hi"]) + 1,
-        numPartitions=num_partitions,
-        properties=props,
-    )
