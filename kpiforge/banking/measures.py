@@ -25,6 +25,7 @@ from kpiforge.banking.queries import (
     product_balances,
 )
 from kpiforge.functions import month_start, ratio
+from kpiforge.operators.relational import attach_scalars
 
 
 def month_spine(spark: SparkSession, period: tuple[date, date]) -> DataFrame:
@@ -221,7 +222,7 @@ def executive_summary(
         F.avg("saldo_total").cast("double").alias("avg_customer_balance"),
         F.count(F.lit(1)).alias("active_customers"),
     )
-    return tx_cards.crossJoin(holding_cards).select(
+    return attach_scalars(tx_cards, holding_cards).select(
         "total_amount", "active_balance", "avg_customer_balance", "deposited_amount",
         "completed_share", "rejection_rate", "active_customers",
     )
@@ -359,8 +360,7 @@ def concentration(clientes: DataFrame, carteras: DataFrame, by: str = "segmento"
     )
     smallest = totals.agg(F.min("_total").alias("_min"))
     return (
-        totals.join(top, totals[by].eqNullSafe(top["_key"]), "left")
-        .crossJoin(F.broadcast(smallest))
+        attach_scalars(totals.join(top, totals[by].eqNullSafe(top["_key"]), "left"), smallest)
         .select(
             by,
             (F.coalesce(F.col("_top"), F.lit(0)) / F.lit(float(k))).alias("top_share"),

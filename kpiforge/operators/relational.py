@@ -2,8 +2,9 @@
 
 Where a step is a single Spark call (``where``, ``isin``, ``left_semi`` and ``left_anti`` joins,
 ``distinct``, ``orderBy(...).limit(k)``, ``unionByName``) the jobs call Spark directly. The operators
-here add something: a deterministic tie order, a skew-safe "first row per key", or the
-aggregate-then-window shape that keeps a global window on a handful of rows.
+here add something: a deterministic tie order, a skew-safe "first row per key", the
+aggregate-then-window shape that keeps a global window on a handful of rows, or attaching a
+one-row global aggregate to every row.
 """
 
 from __future__ import annotations
@@ -67,6 +68,15 @@ def rank_top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n:
     return df.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= n)
 
 
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of ``scalars``, a global aggregate (exactly one row), to every row of ``df``.
+
+    The one-row side is broadcast, so ``df`` keeps its partitioning and row count and nothing is
+    collected to the driver or gathered into one task.
+    """
+    return df.join(F.broadcast(scalars), how="cross")
+
+
 def share_of_total(df: DataFrame, count_col: str, out_col: str, places: int = 2) -> DataFrame:
     """``100 * count / sum(count)`` rounded half away from zero.
 
@@ -78,7 +88,7 @@ def share_of_total(df: DataFrame, count_col: str, out_col: str, places: int = 2)
         F.try_divide(F.col(count_col).cast("decimal(20,0)") * F.lit(100), F.col("_total").cast("decimal(20,0)")),
         places,
     ).cast("double")
-    return df.crossJoin(F.broadcast(total)).withColumn(out_col, pct).drop("_total")
+    return attach_scalars(df, total).withColumn(out_col, pct).drop("_total")
 
 
 def running_total(df: DataFrame, col: str, out_col: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

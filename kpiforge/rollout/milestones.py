@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions import ratio, week_start
-from kpiforge.operators.relational import running_total
+from kpiforge.operators.relational import attach_scalars, running_total
 
 # stage order, label and column prefix in the wide report
 STAGES = [(1, "MOS", "mos"), (2, "Swap", "swap"), (3, "QC", "qc"), (4, "ATP", "atp"), (5, "Rev Logistic", "rev_logistic")]
@@ -144,7 +144,7 @@ def stage_share(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataFrame
     """
     done = _stages(ms, stages).groupBy("stage").agg(F.count("actual_date").alias("done"))
     total = done.agg(F.sum("done").alias("_total"))
-    return done.crossJoin(F.broadcast(total)).select("stage", "done", ratio(F.col("done"), F.col("_total")).alias("share"))
+    return attach_scalars(done, total).select("stage", "done", ratio(F.col("done"), F.col("_total")).alias("share"))
 
 
 STAGE_SHARE_SQL = f"""WITH {MILESTONES_CTE},

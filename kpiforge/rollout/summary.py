@@ -1,5 +1,5 @@
 """One-row executive summary of the rollout: each card is a one-row aggregate, and the cards are
-put side by side with cross joins of single rows."""
+put side by side by attaching one single-row aggregate to another."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.operators.relational import attach_scalars
 from kpiforge.rollout import attendance, milestones
 
 
@@ -28,9 +29,7 @@ def executive_summary(ms: DataFrame, clock: DataFrame, teams: DataFrame, as_of:
             "punctuality_rate"
         )
     )
-    return (
-        progress.crossJoin(swaps)
-        .crossJoin(people)
-        .crossJoin(punctuality)
-        .crossJoin(attendance.avg_teams(teams))
-    )
+    cards = progress
+    for card in (swaps, people, punctuality, attendance.avg_teams(teams)):
+        cards = attach_scalars(cards, card)
+    return cards

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.operators.quantiles import exact_percentiles
+from kpiforge.operators.relational import attach_scalars
 from kpiforge.telecom.traffic import NON_5G_CTE, TRAFFIC_5G_SQL
 
 BAND_PERCENTILES = (0.85, 0.90, 0.95)
@@ -37,7 +38,7 @@ def traffic_bands(non_5g: DataFrame, ps: Sequence[float] = BAND_PERCENTILES) ->
         .when(total >= F.col("_p85"), "P85-P90")
         .otherwise("BELOW_P85")
     )
-    return volumes.crossJoin(F.broadcast(cuts)).select("msisdn", "total_ps_traffic_gb", band.alias("band"))
+    return attach_scalars(volumes, cuts).select("msisdn", "total_ps_traffic_gb", band.alias("band"))
 
 
 TRAFFIC_BANDS_SQL = f"""WITH {NON_5G_CTE},
