@@ -4,7 +4,8 @@ The import writes a snapshot of ``clientes``, ``productos``, ``carteras`` and ``
 refresh folder, so every visual is computed from the same data even if the sources change meanwhile.
 The report's slicers (customer segments, product categories, a period) filter the facts through semi
 joins to the filtered dimensions; the period filters transactions only, since the calendar's link to
-holdings is inactive. Each measure and visual table is written under ``<refresh>/visuals/<name>``.
+holdings is inactive. Each measure and visual table is written under ``<refresh>/visuals/<name>``;
+the imports, and then the visuals, are written as concurrent jobs since none reads another.
 """
 
 from __future__ import annotations
@@ -16,18 +17,20 @@ from pyspark.sql import functions as F
 
 from kpiforge.banking import measures, queries
 from kpiforge.banking.queries import YEAR_2024, in_period
+from kpiforge.sources.sinks import run_concurrently
 from kpiforge.sources.tables import Tables
 
 BANK_TABLES = ("clientes", "productos", "carteras", "transacciones")
 
 
 def import_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str) -> dict[str, DataFrame]:
-    out = {}
-    for name in BANK_TABLES:
-        df = Tables(spark, tables_dir)[name]
-        df.write.mode("overwrite").parquet(f"{snapshot_dir}/{name}")
-        out[name] = spark.read.schema(df.schema).parquet(f"{snapshot_dir}/{name}")
-    return out
+    """Copy the four tables into ``snapshot_dir`` (concurrently) and return them as read back."""
+    tables = {name: Tables(spark, tables_dir)[name] for name in BANK_TABLES}
+    run_concurrently([
+        (lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{snapshot_dir}/{name}"))
+        for name, df in tables.items()
+    ])
+    return {name: spark.read.schema(df.schema).parquet(f"{snapshot_dir}/{name}") for name, df in tables.items()}
 
 
 def apply_slicers(
@@ -90,11 +93,11 @@ def refresh_report(
         imported["clientes"], imported["productos"], imported["carteras"], imported["transacciones"],
         segments, categories, period,
     )
-    written = []
-    for name, df in {"executive_summary": summary, **visuals(sliced)}.items():
-        path = f"{refresh_dir}/visuals/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
+    outputs = {"executive_summary": summary, **visuals(sliced)}
+    written = [(name, f"{refresh_dir}/visuals/{name}") for name in outputs]
+    run_concurrently([
+        (lambda df=outputs[name], path=path: df.write.mode("overwrite").parquet(path)) for name, path in written
+    ])
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("visual"), "row_count")
         for name, path in written

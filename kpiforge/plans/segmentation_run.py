@@ -1,7 +1,7 @@
 """The whole monthly segmentation run, from raw inputs to the two campaign lists.
 
 The three large inputs are reduced once each (daily traffic, daily switch counts, per-site usage)
-and written as stage tables in the run folder; every later stage reads those tables. Writing them
+and written, as three concurrent jobs, as stage tables in the run folder; every later stage reads those tables. Writing them
 cuts the lineage, so a lost executor late in the run recomputes from a stage table rather than
 from the raw month, and it lets the many stages that read the daily reduction share one copy.
 The run ends by writing both campaign lists as CSV and returns row and subscriber counts per stage.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators.checks import check_stage_counts
+from kpiforge.sources.sinks import run_concurrently
 from kpiforge.telecom import base, traffic
 from kpiforge.telecom.config import DEFAULT_SCOPE, Scope
 from kpiforge.telecom.jobs import Segmentation, export_campaign_lists
@@ -31,9 +32,11 @@ def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope:
     """
     s = Segmentation(spark, tables_dir, scope)
     stages = f"{run_dir}/stages"
-    s._cache["daily"] = materialise(s.daily, f"{stages}/daily_totals")
-    s._cache["switch_daily"] = materialise(s.switch_daily, f"{stages}/switch_daily")
-    s._cache["site_traffic"] = materialise(s.site_traffic, f"{stages}/site_traffic")
+    reductions = {"daily": s.daily, "switch_daily": s.switch_daily, "site_traffic": s.site_traffic}
+    written = run_concurrently([
+        (lambda df=df, name=name: materialise(df, f"{stages}/{name}")) for name, df in reductions.items()
+    ])
+    s._cache.update(zip(reductions, written))
     s._cache["enriched"] = materialise(s.enriched, f"{stages}/inactive_enriched")
     lists = export_campaign_lists(s, f"{run_dir}/lists")
     counts = check_stage_counts({

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,20 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.table(name)
 
 
+def run_concurrently(writes: Sequence[Callable[[], object]], max_jobs: int = 4) -> list:
+    """Run independent writes as concurrent Spark jobs and return their results in order.
+
+    Each callable submits its own job from a driver thread, so the scheduler can fill the cluster
+    with the tasks of several small outputs instead of running them one after another. A failure
+    of any write is raised once all have finished.
+    """
+    if len(writes) <= 1 or max_jobs <= 1:
+        return [write() for write in writes]
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
+        return [future.result() for future in futures]
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it contains.
 
