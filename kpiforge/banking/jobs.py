@@ -99,6 +99,11 @@ def bank_customer_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.customer_breakdown(t["clientes"], t["carteras"], t["transacciones"])
 
 
+def bank_customer_breakdown_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return measures.customer_breakdown(t["clientes"], t["carteras"], t["transacciones"], by="ciudad")
+
+
 def bank_customer_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return measures.customer_detail(t["clientes"], t["carteras"], t["transacciones"])
@@ -114,6 +119,11 @@ def bank_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.concentration(t["clientes"], t["carteras"])
 
 
+def bank_concentration_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return measures.concentration(t["clientes"], t["carteras"], by="ciudad")
+
+
 # Reference SQL (DuckDB, over views named after the input tables) for each report above.
 REFERENCE_SQL = {
     "bank_monthly_by_type": queries.MONTHLY_BY_TYPE_SQL,
@@ -139,4 +149,6 @@ REFERENCE_SQL = {
     "bank_customer_detail": measures.CUSTOMER_DETAIL_SQL,
     "bank_category_profitability": measures.CATEGORY_PROFITABILITY_SQL,
     "bank_concentration": measures.CONCENTRATION_SQL,
+    "bank_customer_breakdown_city": measures.CUSTOMER_BREAKDOWN_CITY_SQL,
+    "bank_concentration_city": measures.CONCENTRATION_CITY_SQL,
 }

@@ -308,6 +308,19 @@ GROUP BY c.segmento
 """
 
 
+# The same breakdown per city of residence.
+CUSTOMER_BREAKDOWN_CITY_SQL = """
+SELECT c.ciudad, count(*) AS customers, CAST(sum(b.s) AS DECIMAL(28,2)) AS active_balance,
+       CAST(sum(t.m) AS DECIMAL(28,2)) AS transacted_amount
+FROM clientes c
+LEFT JOIN (SELECT cliente_id, sum(saldo_actual) AS s FROM carteras WHERE fecha_cierre IS NULL
+           GROUP BY cliente_id) b ON b.cliente_id = c.cliente_id
+LEFT JOIN (SELECT cliente_id, sum(monto) AS m FROM transacciones GROUP BY cliente_id) t
+  ON t.cliente_id = c.cliente_id
+GROUP BY c.ciudad
+"""
+
+
 def category_profitability(productos: DataFrame, carteras: DataFrame) -> DataFrame:
     """Active balance, fee income and yield per product category, summed unrounded then rounded to 2 places."""
     base = product_balances(productos, carteras).select(
@@ -381,3 +394,18 @@ SELECT t.segmento, coalesce(top.n, 0) / 10.0 AS top_share,
        CAST(t.total AS DOUBLE) / NULLIF(CAST((SELECT min(total) FROM t) AS DOUBLE), 0) AS volume_multiple
 FROM t LEFT JOIN top ON top.segmento IS NOT DISTINCT FROM t.segmento
 """
+
+
+# The same concentration per city of residence.
+CONCENTRATION_CITY_SQL = """
+WITH b AS (SELECT k.cliente_id, c.ciudad, sum(k.saldo_actual) AS bal
+           FROM carteras k JOIN clientes c ON c.cliente_id = k.cliente_id
+           WHERE k.fecha_cierre IS NULL GROUP BY k.cliente_id, c.ciudad
+           HAVING sum(k.saldo_actual) IS NOT NULL),
+t AS (SELECT ciudad, sum(bal) AS total FROM b GROUP BY ciudad),
+top AS (SELECT ciudad, count(*) AS n
+        FROM (SELECT * FROM b ORDER BY bal DESC, cliente_id ASC LIMIT 10) x GROUP BY ciudad)
+SELECT t.ciudad, coalesce(top.n, 0) / 10.0 AS top_share,
+       CAST(t.total AS DOUBLE) / NULLIF(CAST((SELECT min(total) FROM t) AS DOUBLE), 0) AS volume_multiple
+FROM t LEFT JOIN top ON top.ciudad IS NOT DISTINCT FROM t.ciudad
+"""

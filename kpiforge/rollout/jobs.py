@@ -40,6 +40,10 @@ def rollout_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.on_time_rate(_ms(spark, tables_dir))
 
 
+def rollout_overall_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return m.overall_on_time_rate(_ms(spark, tables_dir))
+
+
 def rollout_stage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.stage_share(_ms(spark, tables_dir))
 
@@ -65,6 +69,7 @@ REFERENCE_SQL = {
     "rollout_overall_progress": m.OVERALL_PROGRESS_SQL,
     "rollout_pending_sites": m.PENDING_SITES_SQL,
     "rollout_on_time_rate": m.ON_TIME_RATE_SQL,
+    "rollout_overall_on_time_rate": m.OVERALL_ON_TIME_RATE_SQL,
     "rollout_stage_share": m.STAGE_SHARE_SQL,
     "rollout_delayed_sites": m.DELAYED_SITES_SQL,
     "rollout_on_time_sites": m.ON_TIME_SITES_SQL,

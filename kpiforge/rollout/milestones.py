@@ -137,6 +137,16 @@ SELECT CAST(count(*) FILTER (WHERE actual_date <= plan_date) AS DOUBLE) / NULLIF
 FROM ms WHERE stage = 'Swap'"""
 
 
+def overall_on_time_rate(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataFrame:
+    """Milestones done on or before plan over milestones done, across ``stages``."""
+    return _stages(ms, stages).agg(ratio(F.count_if(on_time()), F.count("actual_date")).alias("on_time_rate"))
+
+
+OVERALL_ON_TIME_RATE_SQL = f"""WITH {MILESTONES_CTE}
+SELECT CAST(count(*) FILTER (WHERE actual_date <= plan_date) AS DOUBLE) / NULLIF(count(actual_date), 0) AS on_time_rate
+FROM ms WHERE stage IN ('MOS', 'Swap', 'QC', 'ATP')"""
+
+
 def stage_share(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataFrame:
     """Done milestones per stage and their share of all done milestones of ``stages``.
 
