@@ -13,18 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators.checks import check_stage_counts
-from kpiforge.sources.sinks import run_concurrently
+from kpiforge.sources.sinks import run_concurrently, write_stage
 from kpiforge.telecom import base, traffic
 from kpiforge.telecom.config import DEFAULT_SCOPE, Scope
 from kpiforge.telecom.jobs import Segmentation, export_campaign_lists
 
 
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write a stage table and continue from what was written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Run every stage over the tables of ``tables_dir`` into the fresh folder ``run_dir``.
 
@@ -34,10 +28,11 @@ def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope:
     stages = f"{run_dir}/stages"
     reductions = {"daily": s.daily, "switch_daily": s.switch_daily, "site_traffic": s.site_traffic}
     written = run_concurrently([
-        (lambda df=df, name=name: materialise(df, f"{stages}/{name}")) for name, df in reductions.items()
+        (lambda df=df, name=name: write_stage(df, f"{stages}/{name}")) for name, df in reductions.items()
     ])
-    s._cache.update(zip(reductions, written))
-    s._cache["enriched"] = materialise(s.enriched, f"{stages}/inactive_enriched")
+    for name, df in zip(reductions, written):
+        s.keep(name, df)
+    s.keep("enriched", write_stage(s.enriched, f"{stages}/inactive_enriched"))
     lists = export_campaign_lists(s, f"{run_dir}/lists")
     counts = check_stage_counts({
         "plan_split": base.plan_split(s.t["crm"]),
@@ -50,4 +45,4 @@ def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope:
         "postpaid_list": lists.where(F.col("list_name") == "postpaid"),
         "prepaid_list": lists.where(F.col("list_name") == "prepaid"),
     })
-    return materialise(counts, f"{run_dir}/stage_counts")
+    return write_stage(counts, f"{run_dir}/stage_counts")

@@ -19,6 +19,16 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.table(name)
 
 
+def write_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage table to ``path`` and continue from what was written.
+
+    Later stages then read the table instead of recomputing its lineage, and a lost executor
+    recomputes from the table rather than from the raw inputs.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_concurrently(writes: Sequence[Callable[[], object]], max_jobs: int = 4) -> list:
     """Run independent writes as concurrent Spark jobs and return their results in order.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.checks import check_stage_counts, check_unique_key
 from kpiforge.session import work_dir
-from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text, replace_table
+from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text, replace_table, write_stage
 from kpiforge.sources.tables import Tables
 from kpiforge.streaming.segmentation_streams import update_daily_traffic, update_switch_daily
 from kpiforge.telecom import bands, base, campaigns, loads, sites, switch, traffic
@@ -32,6 +32,11 @@ class Segmentation:
             self._cache[name] = build()
         return self._cache[name]
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Use ``df`` (typically a stage table as written) as stage ``name`` from now on."""
+        self._cache[name] = df
+        return df
+
     @property
     def daily(self) -> DataFrame:
         return self._get("daily", lambda: traffic.daily_totals(self.t["traffic"], self.scope))
@@ -366,7 +371,12 @@ def export_campaign_lists(s: Segmentation, root: str) -> DataFrame:
 
 
 def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_campaign_lists(Segmentation(spark, tables_dir), work_dir(spark, "campaign-lists"))
+    """Both lists come from the enriched inactive owners; that stage is written once and both
+    exports read it, instead of each list running the whole segmentation again."""
+    root = work_dir(spark, "campaign-lists")
+    s = Segmentation(spark, tables_dir)
+    s.keep("enriched", write_stage(s.enriched, f"{root}/stages/inactive_enriched"))
+    return export_campaign_lists(s, f"{root}/lists")
 
 
 def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
