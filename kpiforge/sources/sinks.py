@@ -48,9 +48,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], f
 
     Dynamic partition overwrite makes a rerun of the same input leave the same table, and a partial
     run that failed before its job commit leaves the previous partitions in place.
+
+    The rows are first rebalanced on the partition columns: each partition value is then written by
+    one task (or a few, when adaptive execution splits a value too large for one), instead of every
+    input task writing a small file into every partition it touches.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)

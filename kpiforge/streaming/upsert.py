@@ -49,17 +49,22 @@ def upsert_partitions(
     if isinstance(table_schema, str):
         table_schema = StructType.fromDDL(table_schema)
     columns = [f.name for f in table_schema.fields]
-    updates = updates.select(*columns)
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    merged = updates
-    if _path_exists(spark, table_path):
-        current = read_partitioned(spark, table_path, table_schema).where(F.col(partition_col).isin(touched))
-        new_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys])
-        kept = current.join(new_keys, same_key, "left_anti")
-        merged = kept.unionByName(updates)
-    merged.write.mode("overwrite").parquet(staging_path)
+    # The batch is read three times below; keeping it avoids running the batch's aggregation again
+    # for each read (a lost executor's blocks are recomputed from the batch's own lineage).
+    updates = updates.select(*columns).persist()
+    try:
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        merged = updates
+        if _path_exists(spark, table_path):
+            current = read_partitioned(spark, table_path, table_schema).where(F.col(partition_col).isin(touched))
+            new_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            same_key = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys])
+            kept = current.join(new_keys, same_key, "left_anti")
+            merged = kept.unionByName(updates)
+        merged.write.mode("overwrite").parquet(staging_path)
+    finally:
+        updates.unpersist()
     write_partitioned(spark.read.schema(table_schema).parquet(staging_path), table_path, [partition_col])
     delete_own_folder(spark, staging_path)
