@@ -73,3 +73,42 @@ def exact_percentiles(
     return per_p.agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_value"))).alias(name) for i, name in enumerate(names)]
     )
+
+
+def percentiles_by_group(
+    df: DataFrame, keys: Sequence[str], value_col: str, ps: Sequence[float], names: Sequence[str] | None = None
+) -> DataFrame:
+    """Exact continuous percentiles of ``value_col`` per group: one row per group of ``keys``.
+
+    Suited to values with few distinct values per group, such as whole days between two dates. The
+    rows are first counted per (group, value) with a map-side partial count, so the window that ranks
+    the values of a group sees one row per distinct value, never the group's raw rows, and a group
+    holding a large share of the input costs no more than any other. Null values are ignored; a group
+    with only null values gets null percentiles.
+    """
+    names = list(names or [f"p{int(round(p * 100))}" for p in ps])
+    keys = list(keys)
+    counts = (
+        df.groupBy(*keys, F.col(value_col).cast("double").alias("_v"))
+        .agg(F.count(value_col).alias("_c"))
+    )
+    by_group = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys, "_v", "_c",
+        F.sum("_c").over(by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum("_c").over(by_group).alias("_n"),
+    )
+    # rank r (0-based, ascending) holds the smallest value whose running count exceeds r; a null
+    # value counts zero rows, so a group of only nulls has n = 0 and no value at any rank
+    aggs = [F.max("_n").alias("_n")]
+    for i, p in enumerate(ps):
+        h = F.lit(p) * (F.col("_n") - 1)
+        aggs.append(F.min(F.when(F.col("_cum") > F.floor(h), F.col("_v"))).alias(f"_lo{i}"))
+        aggs.append(F.min(F.when(F.col("_cum") > F.ceil(h), F.col("_v"))).alias(f"_hi{i}"))
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    out = []
+    for i, (p, name) in enumerate(zip(ps, names)):
+        h = F.lit(p) * (F.col("_n") - 1)
+        frac = h - F.floor(h)
+        out.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name))
+    return picked.select(*keys, *out)

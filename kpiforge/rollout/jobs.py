@@ -44,6 +44,11 @@ def rollout_overall_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFr
     return m.overall_on_time_rate(_ms(spark, tables_dir))
 
 
+def rollout_stage_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan-to-actual days per site and main stage, with each stage's mean and median."""
+    return m.stage_lead_time(_ms(spark, tables_dir))
+
+
 def rollout_stage_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.stage_share(_ms(spark, tables_dir))
 
@@ -70,6 +75,7 @@ REFERENCE_SQL = {
     "rollout_pending_sites": m.PENDING_SITES_SQL,
     "rollout_on_time_rate": m.ON_TIME_RATE_SQL,
     "rollout_overall_on_time_rate": m.OVERALL_ON_TIME_RATE_SQL,
+    "rollout_stage_lead_time": m.STAGE_LEAD_TIME_SQL,
     "rollout_stage_share": m.STAGE_SHARE_SQL,
     "rollout_delayed_sites": m.DELAYED_SITES_SQL,
     "rollout_on_time_sites": m.ON_TIME_SITES_SQL,

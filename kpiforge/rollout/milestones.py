@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions import ratio, week_start
+from kpiforge.operators.quantiles import percentiles_by_group
 from kpiforge.operators.relational import attach_scalars, running_total
 
 # stage order, label and column prefix in the wide report
@@ -147,6 +148,38 @@ SELECT CAST(count(*) FILTER (WHERE actual_date <= plan_date) AS DOUBLE) / NULLIF
 FROM ms WHERE stage IN ('MOS', 'Swap', 'QC', 'ATP')"""
 
 
+def stage_lead_time(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataFrame:
+    """Days from plan to actual completion per site and stage, with the stage's mean and median.
+
+    Only milestones with both dates count; a negative lead time is a stage finished before plan.
+    The stage statistics are aggregates over the completed milestones (the median exactly, from
+    counts per whole number of days) and are joined back by stage.
+    """
+    done = _stages(ms, stages).where(F.col("plan_date").isNotNull() & F.col("actual_date").isNotNull()).select(
+        "site_id", "stage_order", "stage", "plan_date", "actual_date",
+        F.datediff("actual_date", "plan_date").alias("lead_days"),
+    )
+    means = done.groupBy("stage").agg(F.avg("lead_days").alias("stage_mean_lead_days"))
+    medians = percentiles_by_group(done, ["stage"], "lead_days", [0.5], ["stage_median_lead_days"])
+    return done.join(means, "stage").join(medians, "stage").select(
+        "site_id", "stage_order", "stage", "plan_date", "actual_date", "lead_days",
+        "stage_mean_lead_days", "stage_median_lead_days",
+    )
+
+
+STAGE_LEAD_TIME_SQL = f"""WITH {MILESTONES_CTE},
+done AS (
+  SELECT site_id, CAST(stage_order AS INTEGER) AS stage_order, stage, plan_date, actual_date,
+         CAST(actual_date - plan_date AS INTEGER) AS lead_days
+  FROM ms WHERE stage IN ('MOS', 'Swap', 'QC', 'ATP') AND plan_date IS NOT NULL AND actual_date IS NOT NULL),
+st AS (
+  SELECT stage, avg(lead_days) AS stage_mean_lead_days, quantile_cont(lead_days, 0.5) AS stage_median_lead_days
+  FROM done GROUP BY stage)
+SELECT d.site_id, d.stage_order, d.stage, d.plan_date, d.actual_date, d.lead_days,
+       st.stage_mean_lead_days, st.stage_median_lead_days
+FROM done d JOIN st ON st.stage = d.stage"""
+
+
 def stage_share(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataFrame:
     """Done milestones per stage and their share of all done milestones of ``stages``.
 
