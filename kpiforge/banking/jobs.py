@@ -119,6 +119,12 @@ def bank_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.concentration(t["clientes"], t["carteras"])
 
 
+def bank_segment_monthly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdings opened and active balance per segment and opening month, with the running balance."""
+    t = Tables(spark, tables_dir)
+    return measures.segment_monthly_balance(t["clientes"], t["carteras"])
+
+
 def bank_concentration_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return measures.concentration(t["clientes"], t["carteras"], by="ciudad")
@@ -151,4 +157,5 @@ REFERENCE_SQL = {
     "bank_concentration": measures.CONCENTRATION_SQL,
     "bank_customer_breakdown_city": measures.CUSTOMER_BREAKDOWN_CITY_SQL,
     "bank_concentration_city": measures.CONCENTRATION_CITY_SQL,
+    "bank_segment_monthly_balance": measures.SEGMENT_MONTHLY_BALANCE_SQL,
 }

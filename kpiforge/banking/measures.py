@@ -25,7 +25,7 @@ from kpiforge.banking.queries import (
     product_balances,
 )
 from kpiforge.functions import month_start, ratio
-from kpiforge.operators.relational import attach_scalars
+from kpiforge.operators.relational import attach_scalars, running_total
 
 
 def month_spine(spark: SparkSession, period: tuple[date, date]) -> DataFrame:
@@ -321,6 +321,49 @@ GROUP BY c.ciudad
 """
 
 
+def segment_monthly_balance(clientes: DataFrame, carteras: DataFrame) -> DataFrame:
+    """Holdings opened per customer segment and opening month, to follow the portfolio's growth.
+
+    ``opened_holdings`` counts every holding opened that month, ``active_holdings`` and
+    ``active_balance`` only those still open, and ``cumulative_active_balance`` runs the active
+    balance over the months of each segment (holdings without an opening date form a last, undated
+    row). Holdings are first reduced per customer and month, so the customer join and the segment
+    grouping see one row per customer and month however many holdings a customer has.
+    """
+    is_open = F.col("fecha_cierre").isNull()
+    per_customer = carteras.groupBy("cliente_id", month_start("fecha_apertura").alias("mes")).agg(
+        F.count(F.lit(1)).alias("_opened"),
+        F.count_if(is_open).alias("_active"),
+        F.sum(F.when(is_open, F.col("saldo_actual"))).alias("_balance"),
+    )
+    monthly = with_segment(per_customer, clientes).groupBy("segmento", "mes").agg(
+        F.sum("_opened").alias("opened_holdings"),
+        F.sum("_active").alias("active_holdings"),
+        F.coalesce(F.sum("_balance"), F.lit(0)).cast("decimal(28,2)").alias("active_balance"),
+    )
+    return running_total(
+        monthly, "active_balance", "cumulative_active_balance", [F.col("mes").asc_nulls_last()], ["segmento"]
+    ).select(
+        "segmento", "mes", "opened_holdings", "active_holdings", "active_balance",
+        F.col("cumulative_active_balance").cast("decimal(28,2)").alias("cumulative_active_balance"),
+    )
+
+
+SEGMENT_MONTHLY_BALANCE_SQL = """
+WITH monthly AS (
+  SELECT c.segmento, CAST(date_trunc('month', k.fecha_apertura) AS DATE) AS mes, count(*) AS opened_holdings,
+         count(*) FILTER (WHERE k.fecha_cierre IS NULL) AS active_holdings,
+         CAST(coalesce(sum(k.saldo_actual) FILTER (WHERE k.fecha_cierre IS NULL), 0) AS DECIMAL(28,2)) AS active_balance
+  FROM carteras k LEFT JOIN clientes c ON c.cliente_id = k.cliente_id
+  GROUP BY 1, 2)
+SELECT segmento, mes, opened_holdings, active_holdings, active_balance,
+       CAST(sum(active_balance) OVER (PARTITION BY segmento ORDER BY mes ASC NULLS LAST
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2))
+         AS cumulative_active_balance
+FROM monthly
+"""
+
+
 def category_profitability(productos: DataFrame, carteras: DataFrame) -> DataFrame:
     """Active balance, fee income and yield per product category, summed unrounded then rounded to 2 places."""
     base = product_balances(productos, carteras).select(
