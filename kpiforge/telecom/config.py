@@ -66,6 +66,9 @@ APP_NAMES = {
 
 # prepaid legacy volume that makes a subscriber "heavy", in GB
 HEAVY_PREPAID_GB = 15
+# legacy volume, in GB and inclusive, from which a prepaid subscriber without 5G traffic (owner of a
+# 5G handset or not) belongs to the heavy non-5G cohort
+NON_5G_PREPAID_CUT_GB = 26.0
 
 # switch evidence spot-check numbers
 LOOKUP_MSISDNS = ("70000001", "70000002", "70000003")

@@ -257,6 +257,10 @@ def tel_non_5g_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Segmentation(spark, tables_dir).non_5g
 
 
+def tel_non_5g_prepaid_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.non_5g_prepaid_cut(Segmentation(spark, tables_dir).non_5g)
+
+
 def tel_traffic_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bands.traffic_bands(Segmentation(spark, tables_dir).non_5g)
 
@@ -311,6 +315,7 @@ REFERENCE_SQL = {
     "tel_active_users": traffic.ACTIVE_USERS_SQL,
     "tel_inactive_users": traffic.INACTIVE_USERS_SQL,
     "tel_non_5g_usage": traffic.NON_5G_USAGE_SQL,
+    "tel_non_5g_prepaid_cut": traffic.NON_5G_PREPAID_CUT_SQL,
     "tel_traffic_bands": bands.TRAFFIC_BANDS_SQL,
     "tel_switch_daily": switch.SWITCH_DAILY_SQL,
     "tel_switch_summary": switch.SWITCH_SUMMARY_SQL,

@@ -36,6 +36,7 @@ from kpiforge.telecom.config import (
     LEGACY_RATS,
     MIN_5G_BYTES,
     MIN_LEGACY_BYTES,
+    NON_5G_PREPAID_CUT_GB,
     PLAN_LABELS,
     RAT_5G,
     Scope,
@@ -349,3 +350,12 @@ non5g AS (
   WHERE NOT EXISTS (SELECT 1 FROM traffic5g t WHERE t.msisdn = p.msisdn))"""
 
 NON_5G_USAGE_SQL = f"WITH {NON_5G_CTE} SELECT * FROM non5g"
+
+
+def non_5g_prepaid_cut(non_5g: DataFrame, min_gb: float = NON_5G_PREPAID_CUT_GB) -> DataFrame:
+    """Prepaid subscribers without 5G traffic whose legacy volume reaches ``min_gb`` (inclusive):
+    the heavy non-5G cohort, owners of a 5G handset or not, that a campaign could move to 5G."""
+    return non_5g.where((F.col("user_type") == "PREPAID") & (F.col("total_ps_traffic_gb") >= min_gb))
+
+
+NON_5G_PREPAID_CUT_SQL = f"WITH {NON_5G_CTE} SELECT * FROM non5g WHERE user_type = 'PREPAID' AND total_ps_traffic_gb >= 26"
