@@ -63,7 +63,12 @@ def min_struct_nulls_last(*cols: str) -> Column:
 
 
 def rank_top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "ranking") -> DataFrame:
-    """Top ``n`` rows per group by ``rank()``: tied rows share a rank and leave a gap after them."""
+    """Top ``n`` rows per group by ``rank()``: tied rows share a rank and leave a gap after them.
+
+    Catalyst plans the rank filter as a partial ``WindowGroupLimit`` in each task before the shuffle
+    and a final one after it, so a group holding most of the rows sends only its per-task top ``n``
+    (with ties) across the network, and the ranking stays exact.
+    """
     window = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(window)).where(F.col(rank_col) <= n)
 
