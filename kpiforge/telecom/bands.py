@@ -77,3 +77,16 @@ def daily_5g_users_approx(traffic5g: DataFrame, lg_config_k: int = 14) -> DataFr
 
 DAILY_5G_USERS_EXACT_SQL = f"""SELECT day, count(DISTINCT msisdn) AS users_approx
 FROM ({TRAFFIC_5G_SQL}) t GROUP BY day"""
+
+
+def daily_5g_users(traffic5g: DataFrame) -> DataFrame:
+    """Exact distinct numbers with 5G traffic per day.
+
+    Spark plans the distinct count as two aggregations, first by (day, number) and then by day,
+    both combined map-side, so a busy day is counted across many tasks rather than in one.
+    """
+    return traffic5g.groupBy("day").agg(F.count_distinct("msisdn").alias("users"))
+
+
+DAILY_5G_USERS_SQL = f"""SELECT day, count(DISTINCT msisdn) AS users
+FROM ({TRAFFIC_5G_SQL}) t GROUP BY day"""

@@ -269,6 +269,10 @@ def tel_traffic_percentiles_approx(spark: SparkSession, tables_dir: str) -> Data
     return bands.traffic_percentiles_approx(Segmentation(spark, tables_dir).non_5g)
 
 
+def tel_daily_5g_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bands.daily_5g_users(Segmentation(spark, tables_dir).traffic5g)
+
+
 def tel_daily_5g_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bands.daily_5g_users_approx(Segmentation(spark, tables_dir).traffic5g)
 
@@ -316,6 +320,7 @@ REFERENCE_SQL = {
     "tel_inactive_users": traffic.INACTIVE_USERS_SQL,
     "tel_non_5g_usage": traffic.NON_5G_USAGE_SQL,
     "tel_non_5g_prepaid_cut": traffic.NON_5G_PREPAID_CUT_SQL,
+    "tel_daily_5g_users": bands.DAILY_5G_USERS_SQL,
     "tel_traffic_bands": bands.TRAFFIC_BANDS_SQL,
     "tel_switch_daily": switch.SWITCH_DAILY_SQL,
     "tel_switch_summary": switch.SWITCH_SUMMARY_SQL,
