@@ -36,3 +36,46 @@ def test_percentiles_by_group_match_brute_force(spark):
                 assert have is None, (g, p, have)
             else:
                 assert math.isclose(have, want, abs_tol=1e-9), (g, p, have, want)
+
+
+def test_rank_top_n_keeps_ties_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from kpiforge.operators.relational import rank_top_n
+
+    # one group holds a third of the rows, with ties at the cut and a null value
+    rows = [("hot", i, float(i % 50)) for i in range(3000)] + [("hot", 9999, None)]
+    rows += [(f"g{g}", i, float((i * 7) % 13)) for g in range(20) for i in range(300)]
+    rows += [("tiny", 1, 5.0)]
+    df = spark.createDataFrame(rows, "grp string, id int, v double").repartition(16)
+    got = sorted(
+        (r["grp"], r["id"], r["ranking"])
+        for r in rank_top_n(df, ["grp"], [F.col("v").desc_nulls_last()], 3).collect()
+    )
+    want = []
+    for grp in {r[0] for r in rows}:
+        members = [r for r in rows if r[0] == grp]
+        for _, i, v in members:
+            if v is None:
+                continue
+            rank = 1 + sum(1 for _, _, w in members if w is not None and w > v)
+            if rank <= 3:
+                want.append((grp, i, rank))
+    assert got == sorted(want)
+
+
+def test_first_per_key_with_a_hot_key(spark):
+    from kpiforge.operators.relational import first_per_key
+
+    rows = [("hot", i % 40, i, f"p{i}") for i in range(4000)]
+    rows += [(f"k{k}", k % 3, k, None) for k in range(2000)]
+    rows += [(None, 1, 5, "null key"), (None, 1, 6, "null key 2")]
+    df = spark.createDataFrame(rows, "key string, day int, seq int, payload string").repartition(16)
+    for order in ([("day", "desc"), ("seq", "desc")], [("day", "asc"), ("seq", "desc")]):
+        got = {r["key"]: (r["day"], r["seq"], r["payload"]) for r in first_per_key(df, ["key"], order).collect()}
+        want = {}
+        for key, day, seq, payload in rows:
+            sort_key = tuple(-x if d == "desc" else x for x, (_, d) in zip((day, seq), order))
+            if key not in want or sort_key < want[key][0]:
+                want[key] = (sort_key, (day, seq, payload))
+        assert got == {k: v for k, (_, v) in want.items()}
