@@ -119,6 +119,12 @@ def bank_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.concentration(t["clientes"], t["carteras"])
 
 
+def bank_idle_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue products without any open holding, with their count of closed holdings."""
+    t = Tables(spark, tables_dir)
+    return queries.idle_products(t["productos"], t["carteras"])
+
+
 def bank_segment_monthly_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdings opened and active balance per segment and opening month, with the running balance."""
     t = Tables(spark, tables_dir)
@@ -158,4 +164,5 @@ REFERENCE_SQL = {
     "bank_customer_breakdown_city": measures.CUSTOMER_BREAKDOWN_CITY_SQL,
     "bank_concentration_city": measures.CONCENTRATION_CITY_SQL,
     "bank_segment_monthly_balance": measures.SEGMENT_MONTHLY_BALANCE_SQL,
+    "bank_idle_products": queries.IDLE_PRODUCTS_SQL,
 }

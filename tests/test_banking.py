@@ -55,3 +55,38 @@ def test_segment_monthly_balance_odd_holdings(spark, tmp_path):
     premium = {r["mes"]: r for r in df.where("segmento = 'Premium'").collect()}
     assert premium[None]["cumulative_active_balance"] == Decimal("107.75")
     assert premium[d(2024, 1, 1)]["opened_holdings"] == 2 and premium[d(2024, 1, 1)]["active_holdings"] == 1
+
+
+def test_idle_products_on_built_rows(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from kpiforge.banking.queries import IDLE_PRODUCTS_SQL
+
+    d = dt.date
+    productos = pa.table({
+        "producto_id": pa.array([1, 2, 3, 4], pa.int64()),
+        "nombre": ["open", "never sold", "all closed", "open and closed"],
+        "categoria": ["Ahorro", "Crédito", "Inversión", "Crédito"],
+        "tasa_anual": pa.array([Decimal("1.00")] * 4, pa.decimal128(5, 2)),
+        "comision": pa.array([Decimal("0.50")] * 4, pa.decimal128(5, 2)),
+    })
+    # (holding, customer, product, closed on); the last holding has no product
+    rows = [(10, 1, 1, None), (11, 1, 3, d(2024, 2, 1)), (12, 2, 3, d(2024, 3, 1)),
+            (13, 2, 4, d(2024, 3, 1)), (14, 3, 4, None), (15, 3, None, None)]
+    carteras = pa.table({
+        "cartera_id": pa.array([r[0] for r in rows], pa.int64()),
+        "cliente_id": pa.array([r[1] for r in rows], pa.int64()),
+        "producto_id": pa.array([r[2] for r in rows], pa.int64()),
+        "saldo_actual": pa.array([Decimal("10.00")] * len(rows), pa.decimal128(18, 2)),
+        "fecha_apertura": pa.array([d(2024, 1, 1)] * len(rows), pa.date32()),
+        "fecha_cierre": pa.array([r[3] for r in rows], pa.date32()),
+    })
+    pq.write_table(productos, tmp_path / "productos.parquet")
+    pq.write_table(carteras, tmp_path / "carteras.parquet")
+    df = jobs.bank_idle_products(spark, str(tmp_path))
+    assert_same_rows(df, str(tmp_path), IDLE_PRODUCTS_SQL)
+    assert {(r["producto_id"], r["closed_holdings"]) for r in df.collect()} == {(2, 0), (3, 2)}
