@@ -17,6 +17,9 @@ class Scope:
 
 DEFAULT_SCOPE = Scope()
 
+# the one-week scope of the weekly 5G traffic table
+WEEK_SCOPE = Scope(start=date(2026, 5, 18), end=date(2026, 5, 24))
+
 # handset descriptive attributes carried from the terminal catalogue
 ATTRS = ["ter_brand_name", "ter_model_name", "ter_modename", "ter_type_name_en"]
 

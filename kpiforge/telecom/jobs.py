@@ -16,7 +16,7 @@ from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text,
 from kpiforge.sources.tables import Tables
 from kpiforge.streaming.segmentation_streams import update_daily_traffic, update_switch_daily
 from kpiforge.telecom import bands, base, campaigns, loads, sites, switch, traffic
-from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, Scope
+from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, WEEK_SCOPE, Scope
 
 
 class Segmentation:
@@ -158,6 +158,11 @@ def tel_daily_5g_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.daily_5g_flag(s.daily, s.t["terminals"])
 
 
+def tel_weekly_5g_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Segmentation(spark, tables_dir, WEEK_SCOPE)
+    return traffic.weekly_5g_traffic(s.daily, s.t["terminals"])
+
+
 def tel_capable_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Segmentation(spark, tables_dir)
     return traffic.capable_traffic(s.daily, s.t["terminals"])
@@ -311,6 +316,7 @@ REFERENCE_SQL = {
     "tel_daily_traffic": traffic.DAILY_TRAFFIC_SQL,
     "tel_daily_5g_flag": traffic.DAILY_5G_FLAG_SQL,
     "tel_capable_traffic": traffic.CAPABLE_TRAFFIC_SQL,
+    "tel_weekly_5g_traffic": traffic.WEEKLY_5G_TRAFFIC_SQL,
     "tel_capable_by_plan": traffic.CAPABLE_BY_PLAN_SQL,
     "tel_ownership_segments": traffic.OWNERSHIP_SEGMENTS_SQL,
     "tel_5g_traffic": traffic.TRAFFIC_5G_SQL,

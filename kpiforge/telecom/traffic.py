@@ -75,17 +75,22 @@ def daily_totals(traffic: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
 
 
-SCOPED_DAILY_CTE = """scoped AS (
+def scoped_daily_cte(lo: int, hi: int) -> str:
+    """The scoped daily reduction as SQL CTEs ``scoped`` and ``daily``, for batch numbers ``lo..hi``."""
+    return f"""scoped AS (
   SELECT make_date(CAST(batchno // 100000000 AS INTEGER), CAST(batchno // 1000000 % 100 AS INTEGER),
                    CAST(batchno // 10000 % 100 AS INTEGER)) AS day,
          msisdn, tac, rat, l4_ul_throughput AS ul, l4_dw_throughput AS dw
   FROM traffic
-  WHERE batchno BETWEEN 202605010000 AND 202605312359 AND imsi LIKE '00101%'),
+  WHERE batchno BETWEEN {lo} AND {hi} AND imsi LIKE '00101%'),
 daily AS (
   SELECT day, msisdn, tac, rat, sum(coalesce(ul, 0) + coalesce(dw, 0)) AS bytes_zero, sum(ul + dw) AS bytes_both
   FROM scoped GROUP BY day, msisdn, tac, rat)"""
 
 
+SCOPED_DAILY_CTE = scoped_daily_cte(202605010000, 202605312359)
+
+
 # --- all users ---------------------------------------------------------------------------------------
 
 
@@ -157,6 +162,26 @@ SELECT day, msisdn, tac, ter_brand_name, ter_model_name, ter_modename, ter_type_
 FROM capable"""
 
 
+def weekly_5g_traffic(daily: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Daily 5G radio rows on N78-capable handsets, with no volume floor.
+
+    Built over the daily reduction of a one-week scope, this is the weekly 5G traffic table: who
+    used 5G on which handset each day of the week, and how much. The week's reduction serves no
+    other stage, so the radio filter is on the grouping column ``rat``: Catalyst pushes it into the
+    Parquet scan, and only 5G records are read and reduced.
+    """
+    return capable_traffic(daily.where(F.col("rat") == RAT_5G), terminals)
+
+
+WEEKLY_5G_TRAFFIC_SQL = f"""WITH {scoped_daily_cte(202605180000, 202605242359)},
+{CAPABLE_CATALOG_CTE},
+cdesc AS (SELECT DISTINCT tac, ter_brand_name, ter_model_name, ter_modename, ter_type_name_en FROM catalog)
+SELECT d.day, d.msisdn, d.tac, c.ter_brand_name, c.ter_model_name, c.ter_modename, c.ter_type_name_en,
+       d.rat, d.bytes_both / 1073741824.0 AS ps_traffic_gb
+FROM daily d JOIN cdesc c ON c.tac = d.tac
+WHERE d.rat = 9"""
+
+
 def capable_owners(daily: DataFrame, terminals: DataFrame) -> DataFrame:
     """Distinct numbers with any in-scope traffic on an N78-capable TAC: the 5G handset owners."""
     tacs = capable_descriptions(terminals).select("tac").distinct()
