@@ -90,3 +90,64 @@ def test_idle_products_on_built_rows(spark, tmp_path):
     df = jobs.bank_idle_products(spark, str(tmp_path))
     assert_same_rows(df, str(tmp_path), IDLE_PRODUCTS_SQL)
     assert {(r["producto_id"], r["closed_holdings"]) for r in df.collect()} == {(2, 0), (3, 2)}
+
+
+def transactions(spark, rows):
+    """(id, customer, date, type, status, amount) rows as a transacciones table, all of product 1."""
+    from decimal import Decimal
+
+    from kpiforge.sources.schemas import DDL
+
+    return spark.createDataFrame(
+        [(i, c, 1, d, t, s, Decimal(str(m))) for i, c, d, t, s, m in rows],
+        DDL["transacciones"],
+    )
+
+
+def test_rejection_rate_needs_more_than_the_minimum_count(spark):
+    import datetime as dt
+
+    from kpiforge.banking.queries import rejection_by_type
+
+    day = dt.date(2024, 5, 1)
+    rows = [(i, 1, day, "Retiro", "Completada", 10) for i in range(5)]
+    rows += [(10 + i, 1, day, "Transferencia", "Rechazada" if i == 0 else "Completada", 10) for i in range(6)]
+    got = {r["tipo"]: r for r in rejection_by_type(transactions(spark, rows)).collect()}
+    assert set(got) == {"Transferencia"}
+    assert (got["Transferencia"]["rechazadas"], float(got["Transferencia"]["tasa_rechazo_pct"])) == (1, 16.67)
+
+
+def test_deposit_growth_over_listed_and_calendar_months(spark):
+    import datetime as dt
+
+    from kpiforge.banking.measures import calendar_growth
+    from kpiforge.banking.queries import deposit_growth
+
+    d = dt.date
+    tx = transactions(spark, [
+        (1, 1, d(2023, 12, 10), "Depósito", "Completada", 50),
+        (2, 1, d(2024, 1, 10), "Depósito", "Rechazada", 100),
+        (3, 1, d(2024, 3, 10), "Depósito", "Completada", 150),
+    ])
+    listed = {r["mes"]: r["crecimiento_pct"] for r in deposit_growth(tx).collect()}
+    assert set(listed) == {d(2024, 1, 1), d(2024, 3, 1)}
+    assert listed[d(2024, 1, 1)] is None and float(listed[d(2024, 3, 1)]) == 50.0
+    calendar = {r["mes"]: r["growth"] for r in calendar_growth(tx).collect()}
+    assert float(calendar[d(2024, 1, 1)]) == 1.0
+    assert float(calendar[d(2024, 2, 1)]) == -1.0
+    assert calendar[d(2024, 3, 1)] is None
+
+
+def test_top_depositors_share_ranks_on_ties(spark):
+    import datetime as dt
+
+    from kpiforge.banking.queries import top_depositors
+
+    clientes = spark.createDataFrame(
+        [(i, f"Customer {i}", "Premium", "X", dt.date(2023, 1, 1)) for i in range(1, 6)],
+        "cliente_id bigint, nombre string, segmento string, ciudad string, fecha_alta date",
+    )
+    totals = {1: 100, 2: 90, 3: 80, 4: 80, 5: 70}
+    tx = transactions(spark, [(c, c, dt.date(2024, 6, 1), "Depósito", "Completada", m) for c, m in totals.items()])
+    got = sorted((r["cliente_id"], r["ranking"]) for r in top_depositors(clientes, tx).collect())
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 3)]
