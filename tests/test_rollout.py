@@ -69,3 +69,38 @@ def test_first_in_last_out_do_not_pair_across_midnight(spark):
         dt.date(2024, 1, 2): (t(2024, 1, 2, 22, 0), None),
         dt.date(2024, 1, 3): (t(2024, 1, 3, 7, 0), t(2024, 1, 3, 6, 0)),
     }
+
+
+def milestone_rows(spark, rows):
+    """(site, stage, plan date, actual date) rows in the long milestone layout."""
+    return spark.createDataFrame(
+        [(site, 2, stage, plan, actual) for site, stage, plan, actual in rows],
+        "site_id string, stage_order int, stage string, plan_date date, actual_date date",
+    )
+
+
+def test_unplanned_done_milestone_counts_as_planned_and_done_but_not_on_time(spark):
+    from kpiforge.rollout import milestones as m
+
+    d = dt.date
+    ms = milestone_rows(spark, [
+        ("S1", "Swap", None, d(2024, 1, 10)),
+        ("S2", "Swap", d(2024, 1, 12), d(2024, 1, 12)),
+        ("S3", "Swap", d(2024, 1, 12), d(2024, 1, 13)),
+    ])
+    assert m.plan_count(ms).first()["planned_sites"] == 3
+    assert m.actual_count(ms).first()["done_sites"] == 3
+    assert m.on_time_rate(ms).first()["on_time_rate"] == 1 / 3
+
+
+def test_delayed_sites_are_planned_strictly_before_the_report_date(spark):
+    from kpiforge.rollout import milestones as m
+
+    d = dt.date
+    ms = milestone_rows(spark, [
+        ("S1", "Swap", d(2024, 2, 14), None),
+        ("S2", "Swap", d(2024, 2, 15), None),
+        ("S3", "Swap", d(2024, 2, 1), d(2024, 2, 2)),
+    ])
+    got = [(r["site_id"], r["days_delayed"]) for r in m.delayed_sites(ms, d(2024, 2, 15)).collect()]
+    assert got == [("S1", 1)]
