@@ -1,6 +1,6 @@
 """Small hand-built inputs with hand-computed answers for the segmentation rules: the scope's batch
 bounds, strict volume floors, node-specific handset types, switch evidence counts, the urban flag and
-the main-site tie break. Numbers, IMEIs and handsets below are made up for the tests."""
+the main-site tie break and legacy volume per catalogue description. Numbers, IMEIs and handsets below are made up for the tests."""
 
 from kpiforge.sources.schemas import DDL
 from kpiforge.telecom import campaigns, sites, switch, traffic
@@ -107,3 +107,15 @@ def test_main_site_tie_takes_the_lowest_node_and_one_location(spark):
     rows = sites.main_site(site_traffic, site_locs).collect()
     assert len(rows) == 1
     assert (rows[0]["ran_ne_id"], rows[0]["xpos"], rows[0]["max_ran_total_mb"]) == (3, 1.0, 100.0)
+
+
+def test_legacy_volume_counts_once_per_catalogue_description(spark):
+    gib = 1073741824.0
+    terminals = TERMINALS + [(LEGACY_ONLY, "Brand C", "Model C bis", "C1", "Feature phone", 0, "1,3")]
+    rows = [traffic_row(202605100800, "two_descriptions", LEGACY_ONLY, 6, 4 * gib, 4 * gib)]
+    daily = traffic.daily_totals(frame(spark, "traffic", rows))
+    legacy = traffic.legacy_traffic(daily, frame(spark, "terminals", terminals))
+    assert legacy.count() == 2
+    summary = traffic.legacy_summary(legacy).collect()
+    assert len(summary) == 1
+    assert summary[0]["total_ps_traffic_gb"] == 16.0
