@@ -1,6 +1,7 @@
 """Small hand-built inputs with hand-computed answers for the segmentation rules: the scope's batch
-bounds, strict volume floors, node-specific handset types, switch evidence counts, the urban flag and
-the main-site tie break and legacy volume per catalogue description. Numbers, IMEIs and handsets below are made up for the tests."""
+bounds, strict volume floors, node-specific handset types, switch evidence counts, the urban flag,
+the main-site tie break and legacy volume per catalogue description. Numbers, IMEIs and handsets
+below are made up for the tests."""
 
 from kpiforge.sources.schemas import DDL
 from kpiforge.telecom import campaigns, sites, switch, traffic
