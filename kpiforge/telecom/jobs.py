@@ -388,9 +388,12 @@ def export_campaign_lists(s: Segmentation, root: str) -> DataFrame:
 
 def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both lists come from the enriched inactive owners; that stage is written once and both
-    exports read it, instead of each list running the whole segmentation again."""
+    exports read it, instead of each list running the whole segmentation again. The daily traffic
+    reduction is written first, so the owners, 5G and legacy stages all read it and the raw
+    traffic table is scanned once."""
     root = work_dir(spark, "campaign-lists")
     s = Segmentation(spark, tables_dir)
+    s.keep("daily", write_stage(s.daily, f"{root}/stages/daily"))
     s.keep("enriched", write_stage(s.enriched, f"{root}/stages/inactive_enriched"))
     return export_campaign_lists(s, f"{root}/lists")
 
