@@ -26,7 +26,7 @@ BYTES_AT_ONCE = 2_000_000
 MAX_CACHED_WORDS = 300_000
 END_ID = 1
 #: The linear program sees lengths in this many steps per sequence, rounded up, and pieces of at least LONG steps.
-STEPS, LONG = 64, 8
+STEPS, LONG = 64, 24
 
 
 def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[np.ndarray]]:
@@ -183,11 +183,15 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, size: int) -> np.nda
     runs = _Runs(lengths, counts, size)
     step = max(1, size // STEPS)
     steps = -(-lengths // step)
-    long = steps >= LONG
+    # Short pieces fill what the program leaves: as much room per sequence as there are short pieces for.
+    short = steps < LONG
+    spare = int(lengths[short] @ counts[short]) * size // max(1, int(lengths @ counts))
+    room = (size - spare) // step
+    long = ~short & (steps <= room)
     classes = np.unique(steps[long])
     totals = np.array([counts[steps == c].sum() for c in classes], np.int64)
     members = {c: sorted(lengths[steps == c].tolist()) for c in classes}
-    for config, n in solve_configurations(classes, totals, size // step):
+    for config, n in solve_configurations(classes, totals, room):
         runs.fill_by([members[c] for c, k in zip(classes, config) for _ in range(k)], n)
     runs.best_fit()
     out = np.array(runs.out, np.int64).reshape(-1, 5)
