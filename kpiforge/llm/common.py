@@ -45,3 +45,10 @@ def slices(sizes: Sequence[int], most: int) -> Iterator[slice]:
         total += size
     if len(sizes) > start:
         yield slice(start, len(sizes))
+
+
+def hash_sample(rows: DataFrame, key: str, about: int) -> DataFrame:
+    """About so many of the rows, or all if there are no more: those whose key has a low hash. The same rows are chosen
+    in every run, and nothing is sorted or sent anywhere for it."""
+    share = about / max(1, rows.count())
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 40)) < int(share * (1 << 40)))

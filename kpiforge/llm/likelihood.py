@@ -26,8 +26,9 @@ from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.hashing import word_hashes
 
 BYTES_AT_ONCE = 4_000_000
-#: Words whose scores are sent to every task.
-FREQUENT_WORDS = 300_000
+#: Words that make up at least this share of the training words have their scores sent to every task. There can be no
+#: more of them than the inverse of the share.
+FREQUENT = 1 / 2_000_000
 DISCOUNT = 0.5
 
 
@@ -141,7 +142,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str | None = None) -> Data
             yield pd.DataFrame({"key": keys.view(np.int64), "n": n, "score": score})
 
     scored = staged(words.mapInPandas(score_words, "key long, n long, score double"), "likelihood-scores")
-    top = scored.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas().sort_values("key", ignore_index=True)
+    top = scored.where(F.col("n") >= max(1.0, FREQUENT * in_words)).toPandas().sort_values("key", ignore_index=True)
     frequent = docs.sparkSession.sparkContext.broadcast(
         (top["key"].to_numpy(np.int64), np.log10((top["n"].to_numpy(float) + 0.5) / smooth), top["score"].to_numpy(float))
     )

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import staged, table
+from kpiforge.llm.common import hash_sample, staged, table
 
 #: Vectors of a part are compared in blocks of about so many, queries in blocks of about so many.
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 10_000, 2_000
@@ -135,12 +135,12 @@ def _closest(query: np.ndarray, rows: np.ndarray, ids: np.ndarray, near: np.ndar
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, max_sample: int = 20_000, rows_per_part: int = 1_000, max_parts: int = 64
+    vectors: DataFrame, is_query: Column, k: int = 20, sample_size: int = 20_000, rows_per_part: int = 1_000, max_parts: int = 64
 ) -> DataFrame:
     """The ``k`` nearest vectors of each query among all others by inner product: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``, all of one length. Equal scores rank by the smaller id. Rows without
-    an id and vectors that cannot be compared take no part. The parts are learned from at most ``max_sample`` vectors;
+    an id and vectors that cannot be compared take no part. The parts are learned from about ``sample_size`` vectors;
     their number doubles with the table up to ``max_parts``, and parts larger than a block are compared block by block.
     """
     spark = vectors.sparkSession
@@ -148,7 +148,7 @@ def nearest_neighbours(
         "vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")
     )
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).select("vector").toPandas()["vector"]
+    sample = hash_sample(rows, "vec_id", sample_size).select("vector").toPandas()["vector"]
     parts = 1
     while parts < max_parts and total >= 2 * parts * rows_per_part:
         parts *= 2

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import slices, staged, table
+from kpiforge.llm.common import hash_sample, slices, staged, table
 from kpiforge.llm.hashing import WindowHasher
 
 ORDERS = (4, 5, 6)
@@ -127,24 +127,21 @@ def _regression(owner: np.ndarray, gram: np.ndarray, ratio: np.ndarray, label: n
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 20_000,
+    rows: int = 20_000,
     max_grams: int = 5_000,
     min_texts: int = 8,
     penalty: float = 1e-4,
     rounds: int = 200,
 ) -> Model:
-    """Fit the classifier on at most ``max_rows`` labelled texts, chosen by the hash of their id.
+    """Fit the classifier on about ``rows`` labelled texts, or all if there are fewer, chosen by the hash of their id.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); rows with a null in either are left out, and an id with
     several labels counts as toxic if any of them says so. The ``max_grams`` n-grams that separate the classes
     best, out of those in at least ``min_texts`` texts, become features. With one class or no labelled text, the
     model has no features and gives every text the same score.
     """
-    sample = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
-        .groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
+    labelled = labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
+    sample = hash_sample(labelled.groupBy("doc_id").agg(F.max("label").cast("double").alias("label")), "doc_id", rows)
     texts = staged(
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text"),
         "toxicity-sample",
@@ -174,10 +171,10 @@ def train(
                 found = np.split(gram.astype(np.int32), np.searchsorted(owner, np.arange(1, len(chunk))))
                 yield pd.DataFrame({"label": batch["label"].to_numpy()[part], "grams": [f.tobytes() for f in found]})
 
-    rows = texts.mapInPandas(present, "label double, grams binary").toPandas()
-    found = [np.frombuffer(g, np.int32) for g in rows["grams"]]
+    seen = texts.mapInPandas(present, "label double, grams binary").toPandas()
+    found = [np.frombuffer(g, np.int32) for g in seen["grams"]]
     owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    weights, bias = _regression(owner, np.concatenate(found), ratio, rows["label"].to_numpy(), penalty, rounds)
+    weights, bias = _regression(owner, np.concatenate(found), ratio, seen["label"].to_numpy(), penalty, rounds)
     return Model(model.grams, weights * ratio, float(bias))
 
 
