@@ -23,7 +23,7 @@ from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.running import with_total_before
 
 BYTES_AT_ONCE = 2_000_000
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 200_000
 END_ID = 1
 #: The linear program sees lengths in this many steps per sequence, rounded up, and pieces of at least LONG steps.
 STEPS, LONG = 64, 24
@@ -31,7 +31,7 @@ STEPS, LONG = 64, 24
 
 def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[np.ndarray]]:
     """The token ids of each text of each list. White space always separates tokens, so every distinct word is
-    tokenised once and remembered, up to a bound."""
+    tokenised once per list, and the first ones met, up to a bound, are remembered."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -39,11 +39,12 @@ def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[
     for part in texts:
         split = [t.encode("utf-8", "replace").split() for t in part]
         new = list(set(chain.from_iterable(split)).difference(known))
-        if len(known) + len(new) > MAX_CACHED_WORDS:
-            known, new = {}, list(set(chain.from_iterable(split)))
         found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
         yield [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        if len(known) > MAX_CACHED_WORDS:
+            for word in new:
+                del known[word]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:
