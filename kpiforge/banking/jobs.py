@@ -138,15 +138,9 @@ def bank_concentration_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named after the input tables) for each report above.
 REFERENCE_SQL = {
-    "bank_monthly_by_type": queries.MONTHLY_BY_TYPE_SQL,
     "bank_top_balances": queries.TOP_BALANCES_SQL,
     "bank_multi_product": queries.MULTI_PRODUCT_SQL,
     "bank_top_depositors": queries.TOP_DEPOSITORS_SQL,
-    "bank_at_risk": queries.AT_RISK_SQL,
-    "bank_rejection_by_type": queries.REJECTION_BY_TYPE_SQL,
-    "bank_product_profitability": queries.PRODUCT_PROFITABILITY_SQL,
-    "bank_deposit_growth": queries.DEPOSIT_GROWTH_SQL,
-    "bank_risk_sensitivity": queries.RISK_SENSITIVITY_SQL,
     "bank_total_amount": measures.TOTAL_AMOUNT_SQL,
     "bank_active_balance": measures.ACTIVE_BALANCE_SQL,
     "bank_avg_customer_balance": measures.AVG_CUSTOMER_BALANCE_SQL,

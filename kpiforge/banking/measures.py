@@ -8,7 +8,7 @@ with no hits is 0.0.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +28,18 @@ from kpiforge.functions import month_start, ratio
 from kpiforge.operators.relational import attach_scalars, running_total
 
 
+def from_month_before(period: tuple[date, date]) -> tuple[date, date]:
+    """The whole months that a comparison of each month of ``[start, end)`` with the one before reads."""
+    start, end = period[0].replace(day=1), (period[1] - timedelta(days=1)).replace(day=28) + timedelta(days=4)
+    return (start - timedelta(days=1)).replace(day=1), end.replace(day=1)
+
+
 def month_spine(spark: SparkSession, period: tuple[date, date]) -> DataFrame:
     """One row per first-of-month date in ``[start, end)``; a generated calendar, not read from data."""
     start, end = period
     return spark.range(1).select(
         F.explode(
-            F.sequence(F.lit(start), F.date_sub(F.lit(end), 1), F.expr("INTERVAL 1 MONTH"))
+            F.sequence(F.lit(start.replace(day=1)), F.date_sub(F.lit(end), 1), F.expr("INTERVAL 1 MONTH"))
         ).alias("mes")
     ).where(F.col("mes") == F.trunc("mes", "month"))
 
@@ -100,7 +106,7 @@ FROM transacciones WHERE tipo = 'Depósito' GROUP BY 1
 def deposits_prior_month(transacciones: DataFrame, period: tuple[date, date] = YEAR_2024) -> DataFrame:
     """For each month of ``period``, the deposits of the previous calendar month (even before the period)."""
     spine = month_spine(transacciones.sparkSession, period)
-    deposits = monthly_deposits(transacciones).select(F.col("mes").alias("_prev"), "deposited")
+    deposits = monthly_deposits(transacciones, from_month_before(period)).select(F.col("mes").alias("_prev"), "deposited")
     return spine.join(deposits, F.add_months(spine["mes"], -1) == deposits["_prev"], "left").select(
         "mes", F.col("deposited").cast("decimal(28,2)").alias("prior_month_amount")
     )
@@ -123,7 +129,7 @@ def calendar_growth(transacciones: DataFrame, period: tuple[date, date] = YEAR_2
     gives null.
     """
     spine = month_spine(transacciones.sparkSession, period)
-    deposits = monthly_deposits(transacciones)
+    deposits = monthly_deposits(transacciones, from_month_before(period))
     current = deposits.select(F.col("mes").alias("_cur"), F.col("deposited").alias("_c"))
     prior = deposits.select(F.col("mes").alias("_prev"), F.col("deposited").alias("_p"))
     joined = spine.join(current, spine["mes"] == current["_cur"], "left").join(
@@ -322,7 +328,7 @@ GROUP BY c.ciudad
 
 
 def segment_monthly_balance(clientes: DataFrame, carteras: DataFrame) -> DataFrame:
-    """Holdings opened per customer segment and opening month, to follow the portfolio's growth.
+    """Holdings opened per customer segment and opening month, to follow their growth.
 
     ``opened_holdings`` counts every holding opened that month, ``active_holdings`` and
     ``active_balance`` only those still open, and ``cumulative_active_balance`` runs the active

@@ -3,7 +3,8 @@
 Spark's ``percentile`` aggregate merges a map of every distinct value in a single final task. Here
 the values are instead sorted across the cluster (a range-partitioned sort), each row's global
 rank is its position inside its sorted partition plus the sizes of the partitions before it, and
-only the rows at the needed ranks are kept. What reaches a single task or a broadcast is one row
+only the rows at the needed ranks are kept. The sorted rows are written once with their positions, so
+that the partition sizes and the values come from the same sort. What reaches a single task or a broadcast is one row
 per sort partition plus two rows per requested percentile.
 
 The interpolation is the usual continuous one: with ``n`` values sorted ascending and ``h = p * (n - 1)``,
@@ -17,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.session import work_dir
+from kpiforge.sources.sinks import write_stage
+
 _POSITION_BITS = 33
 
 
@@ -31,9 +35,10 @@ def exact_percentiles(
     names = list(names or [f"p{int(round(p * 100))}" for p in ps])
     order = [F.col(value_col)] + ([F.col(tie_breaker)] if tie_breaker else [])
     values = df.where(F.col(value_col).isNotNull()).select(value_col, *([tie_breaker] if tie_breaker else []))
-    ranked = values.orderBy(*order).select(
+    placed = values.orderBy(*order).select(
         F.col(value_col).cast("double").alias("_v"), F.monotonically_increasing_id().alias("_id")
-    ).select(
+    )
+    ranked = write_stage(placed, f"{work_dir(df.sparkSession, 'percentiles')}/sorted").select(
         "_v",
         F.shiftright("_id", _POSITION_BITS).alias("_part"),
         F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),

@@ -93,7 +93,14 @@ def refresh_report(
         imported["clientes"], imported["productos"], imported["carteras"], imported["transacciones"],
         segments, categories, period,
     )
-    outputs = {"executive_summary": summary, **visuals(sliced)}
+    # These two look one month back, so they see deposits from before the slicer's period.
+    deposits = apply_slicers(imported, segments, categories, None)["transacciones"]
+    months = period or YEAR_2024
+    outputs = {
+        "executive_summary": summary, **visuals(sliced),
+        "deposits_prior_month": measures.deposits_prior_month(deposits, months),
+        "calendar_growth": measures.calendar_growth(deposits, months),
+    }
     written = [(name, f"{refresh_dir}/visuals/{name}") for name in outputs]
     run_concurrently([
         (lambda df=outputs[name], path=path: df.write.mode("overwrite").parquet(path)) for name, path in written

@@ -20,9 +20,10 @@ from kpiforge.telecom.jobs import Segmentation, export_campaign_lists
 
 
 def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Run every stage over the tables of ``tables_dir`` into the fresh folder ``run_dir``.
+    """Run every stage over the tables of ``tables_dir`` into ``run_dir``.
 
-    Returns ``stage, row_count, distinct_msisdn`` for the main stages and both lists.
+    Returns ``stage, row_count, distinct_msisdn`` for the main stages and both lists, and for the lists the
+    ``folder`` of their CSV files.
     """
     s = Segmentation(spark, tables_dir, scope)
     stages = f"{run_dir}/stages"
@@ -45,4 +46,6 @@ def run_segmentation(spark: SparkSession, tables_dir: str, run_dir: str, scope:
         "postpaid_list": lists.where(F.col("list_name") == "postpaid"),
         "prepaid_list": lists.where(F.col("list_name") == "prepaid"),
     })
-    return write_stage(counts, f"{run_dir}/stage_counts")
+    list_name = F.regexp_extract("stage", "^(postpaid|prepaid)_list$", 1)
+    folder = F.when(list_name != "", F.concat(F.lit(f"{run_dir}/lists/"), list_name))
+    return write_stage(counts.withColumn("folder", folder), f"{run_dir}/stage_counts")

@@ -60,9 +60,9 @@ def punctuality_rate(late: DataFrame, by: str = "company") -> DataFrame:
 
 
 def active_technicians(clock: DataFrame) -> DataFrame:
-    """Distinct names with a clock-in, per calendar day."""
+    """Distinct names with a clock-in, per calendar day; scans without a time belong to no day."""
     return (
-        clock.where(is_direction(CLOCK_IN))
+        clock.where(is_direction(CLOCK_IN) & F.col("clock_time").isNotNull())
         .groupBy(F.to_date("clock_time").alias("day"))
         .agg(F.count_distinct("name").alias("technicians"))
     )
@@ -79,5 +79,5 @@ def by_weekday(clock: DataFrame) -> DataFrame:
 
 
 def avg_teams(teams: DataFrame) -> DataFrame:
-    """Mean teams over reported days; missing days are not zeros."""
-    return teams.agg(F.avg("qty_teams").cast("double").alias("avg_teams"))
+    """Mean teams over reported days; missing days are not zeros, and a count without a day is no report."""
+    return teams.where(F.col("team_date").isNotNull()).agg(F.avg("qty_teams").cast("double").alias("avg_teams"))

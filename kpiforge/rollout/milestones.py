@@ -161,7 +161,8 @@ def stage_lead_time(ms: DataFrame, stages: Sequence[str] = MAIN_STAGES) -> DataF
     )
     means = done.groupBy("stage").agg(F.avg("lead_days").alias("stage_mean_lead_days"))
     medians = percentiles_by_group(done, ["stage"], "lead_days", [0.5], ["stage_median_lead_days"])
-    return done.join(means, "stage").join(medians, "stage").select(
+    # One row per stage, of which there are few, so the milestones are not shuffled by stage.
+    return done.join(F.broadcast(means.join(medians, "stage")), "stage").select(
         "site_id", "stage_order", "stage", "plan_date", "actual_date", "lead_days",
         "stage_mean_lead_days", "stage_median_lead_days",
     )

@@ -13,11 +13,11 @@ from kpiforge.rollout import attendance, milestones
 
 
 def executive_summary(ms: DataFrame, clock: DataFrame, teams: DataFrame, as_of: date) -> DataFrame:
-    """Progress and its change over the week before ``as_of``, pending and planned Swap milestones,
-    technicians (distinct names), companies, punctuality and mean teams deployed."""
+    """Progress and its change over the week before ``as_of``, pending and planned Swap milestones as of that
+    day, technicians (distinct names), companies, punctuality and mean teams deployed."""
     progress = milestones.progress_with_weekly_change(ms, as_of)
     swaps = ms.where(F.col("stage") == "Swap").agg(
-        (F.count(F.lit(1)) - F.count("actual_date")).alias("pending_swaps"),
+        (F.count(F.lit(1)) - F.count_if(F.col("actual_date") <= F.lit(as_of))).alias("pending_swaps"),
         F.count(F.lit(1)).alias("planned_swaps"),
     )
     people = clock.agg(

@@ -72,25 +72,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_dir(spark) or fallback
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of a job (stage tables, stream checkpoints, exported files).
-
-    It lies in the shared checkpoint folder the cluster names. Only a local-mode session without one
-    gets a local temporary checkpoint folder, set as the session's own.
-    """
+def _jobs_root(spark: SparkSession) -> str:
+    """The shared folder for job output: the checkpoint folder the cluster names. Only a local-mode session
+    without one gets a local temporary checkpoint folder, set as the session's own."""
     current = checkpoint_dir(spark)
     if not current:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for job output")
         current = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="kpiforge-checkpoints-"))
-    return f"{current.rstrip('/')}/kpiforge-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+    return current.rstrip("/")
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, or an error telling the caller to configure ``spark.checkpoint.dir``."""
-    current = checkpoint_dir(spark)
-    if not current:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for checkpoints and stage tables"
-        )
-    return current.rstrip("/")
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for what one run of a job writes on its way."""
+    return f"{_jobs_root(spark)}/kpiforge-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder a job keeps its results of an input folder in. It is the same in every run, so that a rerun
+    replaces the results and a stream resumes where it stopped."""
+    return f"{_jobs_root(spark)}/kpiforge-jobs/{job}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex[:12]}"

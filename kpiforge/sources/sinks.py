@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Drop table ``name`` if it exists and recreate it from ``df`` in a columnar format; return it as
-    read back from the catalog. A previous table of another shape is replaced, never merged."""
+    read back from the catalog. A previous table of another shape is replaced, never merged.
+
+    The table names its folder, so that files left there by a stopped write, or by a session whose catalog
+    is gone, are overwritten rather than in the way."""
     spark = df.sparkSession
+    folder = f"{spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri}/{name}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    df.write.mode("overwrite").format(fmt).option("path", folder).saveAsTable(name)
     return spark.table(name)
 
 
@@ -83,17 +87,24 @@ def plain_text(col: str, dtype: str) -> F.Column:
     return c.cast("string")
 
 
+#: How text survives a round trip through CSV files.
+CSV_TEXT = {
+    "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files in ``path``, replacing what an earlier export left there.
-    Numbers are written as plain decimal text and nulls as empty fields."""
+    Numbers are written as plain decimal text and nulls as empty fields; an empty text is a pair of quotes. Outer
+    blanks, quotes and line breaks within a text are kept."""
     text = df.select(*[plain_text(name, dtype).alias(name) for name, dtype in df.dtypes])
-    text.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    text.write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read headed CSV files back with every column as a string."""
     text_schema = StructType.fromDDL(", ".join(f"`{c}` STRING" for c in columns))
-    return spark.read.schema(text_schema).option("header", True).csv(path)
+    return spark.read.schema(text_schema).options(**CSV_TEXT, multiLine="true").csv(path)
 
 
 def describe_table(df: DataFrame) -> DataFrame:

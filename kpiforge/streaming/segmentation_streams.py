@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions import epoch_day
 from kpiforge.sources.schemas import schema
 from kpiforge.sources.sinks import read_partitioned
+from kpiforge.sources.tables import table_path
 from kpiforge.streaming.upsert import upsert_partitions
 from kpiforge.telecom import switch, traffic
 from kpiforge.telecom.config import ATTRS, DEFAULT_SCOPE, TYPES_BY_NODE, Scope
@@ -39,6 +40,13 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     return reader.parquet(source_dir)
 
 
+def table_pattern(tables_dir: str, table: str) -> str:
+    """A path pattern that a stream can read a table by, whether it is one file or a folder of part files. (A
+    stream takes a plain path for a folder.)"""
+    path = table_path(tables_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _run(aggregated: DataFrame, write_batch, checkpoint_path: str) -> None:
     """Run the stream until every file available now is processed, then stop."""
     query = (

@@ -42,13 +42,17 @@ def upsert_partitions(
 ) -> None:
     """Replace the rows of ``table_path`` whose ``keys`` occur in ``updates`` by the rows of ``updates``.
 
-    ``staging_path`` must be a fresh folder of this run; it holds the merged partitions between the read
-    and the overwrite of the same paths, and is removed afterwards.
+    ``staging_path`` belongs to these updates alone. It holds the merged partitions between the read and the
+    overwrite of the same paths, and is removed afterwards. If it is already complete, an earlier attempt was
+    stopped while it replaced partitions: their rows are then taken from there, not from the damaged table.
     """
     spark = updates.sparkSession
     if isinstance(table_schema, str):
         table_schema = StructType.fromDDL(table_schema)
     columns = [f.name for f in table_schema.fields]
+    if _path_exists(spark, f"{staging_path}/_SUCCESS"):
+        write_partitioned(spark.read.schema(table_schema).parquet(staging_path), table_path, [partition_col])
+        return
     # The batch is read three times below; keeping it avoids running the batch's aggregation again
     # for each read (a lost executor's blocks are recomputed from the batch's own lineage).
     updates = updates.select(*columns).persist()

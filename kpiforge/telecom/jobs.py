@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators.checks import check_stage_counts, check_unique_key
-from kpiforge.session import work_dir
+from kpiforge.session import job_dir, work_dir
 from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text, replace_table, write_stage
-from kpiforge.sources.tables import Tables
-from kpiforge.streaming.segmentation_streams import update_daily_traffic, update_switch_daily
+from kpiforge.sources.tables import Tables, table_path
+from kpiforge.streaming.segmentation_streams import table_pattern, update_daily_traffic, update_switch_daily
 from kpiforge.telecom import bands, base, campaigns, loads, sites, switch, traffic
-from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, WEEK_SCOPE, Scope
+from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, RAT_5G, WEEK_SCOPE, Scope
 
 
 class Segmentation:
@@ -178,7 +178,10 @@ def tel_ownership_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tel_5g_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Segmentation(spark, tables_dir).traffic5g
+    """Other radios are left out in the scan, since nothing else reads the daily totals here."""
+    s = Segmentation(spark, tables_dir)
+    s.keep("daily", traffic.daily_totals(s.t["traffic"].where(F.col("rat") == RAT_5G), s.scope))
+    return s.traffic5g
 
 
 def tel_legacy_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +244,16 @@ def tel_urban_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaigns.urban_split(Segmentation(spark, tables_dir).enriched)
 
 
+def _delivered(listed: DataFrame, list_name: str, tables_dir: str) -> DataFrame:
+    """Write a campaign list as headed CSV files and return it with its column types."""
+    root = job_dir(listed.sparkSession, f"{list_name}-campaign", tables_dir)
+    listed = write_stage(listed, f"{root}/table")
+    export_csv(listed, f"{root}/csv")
+    return listed
+
+
 def tel_postpaid_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Segmentation(spark, tables_dir).postpaid_campaign
+    return _delivered(Segmentation(spark, tables_dir).postpaid_campaign, "postpaid", tables_dir)
 
 
 def tel_prepaid_heavy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,11 +261,12 @@ def tel_prepaid_heavy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tel_prepaid_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Segmentation(spark, tables_dir).prepaid_campaign
+    return _delivered(Segmentation(spark, tables_dir).prepaid_campaign, "prepaid", tables_dir)
 
 
 def tel_campaign_switch_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Segmentation(spark, tables_dir)
+    s.keep("enriched", write_stage(s.enriched, f"{work_dir(spark, 'switch-mix')}/inactive_enriched"))
     return campaigns.campaign_switch_mix(s.postpaid_campaign, s.prepaid_campaign)
 
 
@@ -275,11 +287,11 @@ def tel_traffic_percentiles_approx(spark: SparkSession, tables_dir: str) -> Data
 
 
 def tel_daily_5g_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bands.daily_5g_users(Segmentation(spark, tables_dir).traffic5g)
+    return bands.daily_5g_users(tel_5g_traffic(spark, tables_dir))
 
 
 def tel_daily_5g_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bands.daily_5g_users_approx(Segmentation(spark, tables_dir).traffic5g)
+    return bands.daily_5g_users_approx(tel_5g_traffic(spark, tables_dir))
 
 
 def check_unique_crm_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +299,9 @@ def check_unique_crm_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_segmentation_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Segmentation(spark, tables_dir).stage_counts()
+    s = Segmentation(spark, tables_dir)
+    s.keep("daily", write_stage(s.daily, f"{work_dir(spark, 'stage-counts')}/daily"))
+    return s.stage_counts()
 
 
 CHECK_UNIQUE_KEY_SQL = """
@@ -349,22 +363,22 @@ REFERENCE_SQL = {
 
 
 # --- loads, stage tables, exports and streams ---------------------------------------------------------
-# These jobs write. Each run writes into a fresh folder of the session's checkpoint area and returns
-# what it wrote, read back.
+# These jobs write. Each keeps its results of an input folder in one place of the session's checkpoint area, so
+# that a rerun replaces them and a stream resumes, and returns what it wrote, read back.
 
 
 def traffic_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "traffic-load")
+    root = job_dir(spark, "traffic-load", tables_dir)
     return loads.load_traffic_batches(Tables(spark, tables_dir)["traffic"], f"{root}/traffic_daily", f"{root}/quarantine")
 
 
 def signalling_family_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "signalling-load")
+    root = job_dir(spark, "signalling-load", tables_dir)
     return loads.load_signalling_family(Tables(spark, tables_dir)["signalling"], f"{root}/signalling")
 
 
 def app_usage_family_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "app-usage-load")
+    root = job_dir(spark, "app-usage-load", tables_dir)
     return loads.load_app_usage_family(Tables(spark, tables_dir)["app_usage"], f"{root}/app_usage")
 
 
@@ -391,7 +405,7 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports read it, instead of each list running the whole segmentation again. The daily traffic
     reduction is written first, so the owners, 5G and legacy stages all read it and the raw
     traffic table is scanned once."""
-    root = work_dir(spark, "campaign-lists")
+    root = job_dir(spark, "campaign-lists", tables_dir)
     s = Segmentation(spark, tables_dir)
     s.keep("daily", write_stage(s.daily, f"{root}/stages/daily"))
     s.keep("enriched", write_stage(s.enriched, f"{root}/stages/inactive_enriched"))
@@ -399,7 +413,8 @@ def campaign_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe_table(Tables(spark, tables_dir)["traffic"])
+    """The columns as stored, also those that the library does not declare."""
+    return describe_table(spark.read.parquet(table_path(tables_dir, "traffic")))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,18 +422,18 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tel_daily_traffic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "daily-traffic-stream")
+    root = job_dir(spark, "daily-traffic-stream", tables_dir)
     return update_daily_traffic(
-        spark, tables_dir, Tables(spark, tables_dir)["terminals"], f"{root}/daily_traffic", f"{root}/checkpoint",
-        file_glob="traffic.parquet",
+        spark, table_pattern(tables_dir, "traffic"), Tables(spark, tables_dir)["terminals"],
+        f"{root}/daily_traffic", f"{root}/checkpoint",
     )
 
 
 def tel_switch_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = work_dir(spark, "switch-daily-stream")
+    root = job_dir(spark, "switch-daily-stream", tables_dir)
     return update_switch_daily(
-        spark, tables_dir, Tables(spark, tables_dir)["terminals"], f"{root}/switch_daily", f"{root}/checkpoint",
-        file_glob="signalling.parquet",
+        spark, table_pattern(tables_dir, "signalling"), Tables(spark, tables_dir)["terminals"],
+        f"{root}/switch_daily", f"{root}/checkpoint",
     )
 
 

@@ -50,15 +50,13 @@ def load_traffic_batches(
 ) -> DataFrame:
     """Load traffic into ``table_path`` (partitioned by day) and ``quarantine_path`` (by load id).
 
-    The input is tagged once and the tagged rows are checkpointed, so both writes see the same rows
-    even if the source changes or an executor is lost between them.
+    ``load_id`` names the delivery. Loading a delivery again replaces its rejected rows, also when none are
+    left, and keeps those of other deliveries. The input is scanned once for each of the two tables.
     """
     spark = traffic.sparkSession
-    tagged = traffic.withColumn("reason", traffic_rejection_reason()).checkpoint()
-    valid = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("day", batch_day_checked("batchno"))
-    rejected = tagged.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
+    valid, rejected = split_traffic(traffic)
     write_partitioned(valid, table_path, ["day"])
-    write_partitioned(rejected, quarantine_path, ["load_id"])
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/load_id={load_id}")
     return read_partitioned(spark, table_path, TRAFFIC_TABLE)
 
 

@@ -104,3 +104,25 @@ def test_delayed_sites_are_planned_strictly_before_the_report_date(spark):
     ])
     got = [(r["site_id"], r["days_delayed"]) for r in m.delayed_sites(ms, d(2024, 2, 15)).collect()]
     assert got == [("S1", 1)]
+
+
+def test_days_without_a_date_are_left_out(spark):
+    # made-up scans, one without a time
+    clock = clock_rows(spark, [("C", "A1", "Tech 1", "S1", dt.datetime(2024, 1, 2, 9), "Clock in"), ("C", "A2", "Tech 2", "S1", None, "Clock in")])
+    assert [tuple(r) for r in attendance.active_technicians(clock).collect()] == [(dt.date(2024, 1, 2), 1)]
+    teams = spark.createDataFrame([(dt.date(2024, 1, 2), 4), (None, 40)], "team_date date, qty_teams int")
+    assert attendance.avg_teams(teams).first()[0] == 4.0
+
+
+def test_summary_counts_later_swaps_as_pending(spark):
+    from kpiforge.rollout.summary import executive_summary
+
+    d = dt.date
+    ms = spark.createDataFrame(
+        [("S1", 2, "Swap", d(2024, 3, 1), d(2024, 3, 1)), ("S2", 2, "Swap", d(2024, 3, 1), d(2024, 5, 1)), ("S3", 2, "Swap", d(2024, 3, 1), None)],
+        "site_id string, stage_order int, stage string, plan_date date, actual_date date",
+    )
+    clock = clock_rows(spark, [("C", "A1", "Tech 1", "S1", dt.datetime(2024, 1, 2, 9), "Clock in")])
+    teams = spark.createDataFrame([(d(2024, 1, 2), 4)], "team_date date, qty_teams int")
+    row = executive_summary(ms, clock, teams, d(2024, 4, 1)).first()
+    assert (row["pending_swaps"], row["planned_swaps"]) == (2, 3)
