@@ -1,6 +1,6 @@
 """Log-probabilities of documents under a subword lattice model.
 
-An existing subword vocabulary splits a word in many ways. Its pieces get unigram scores from the training texts, and a
+An existing subword vocabulary splits a word in many ways. Its pieces get unigram scores from the training words, and a
 forward recursion in log space adds up all segmentations of a word, so the score is the word's marginal probability
 rather than that of one segmentation. Words seen in training are also pieces of their own, with discounted counts; the
 discounted mass goes to the lattice, which therefore scores unseen words. White space bounds every segmentation, so a
@@ -47,9 +47,10 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for words, used in zip(_words(texts[part]), training[part]):
                     (learned if used else others).update(words)
                 others.difference_update(learned)
-                yield pd.DataFrame({
-                    "word": [w.decode() for w in (*learned, *others)], "n": [*learned.values(), *[0] * len(others)],
-                })
+                if learned or others:
+                    yield pd.DataFrame({
+                        "word": [w.decode() for w in (*learned, *others)], "n": [*learned.values(), *[0] * len(others)],
+                    })
 
     return docs.select("text", "training").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -83,8 +84,9 @@ class Lattice:
 
 
 def piece_scores(words: DataFrame, vocabulary_file: str) -> dict[str, float]:
-    """Log-probabilities of the pieces of a vocabulary, from how often they segment the counted words. The vocabulary
-    bounds the result."""
+    """Log-probabilities of the pieces of a vocabulary, from how often they segment the words seen in training. Each
+    distinct word counts once, because the pieces mostly score unseen words, which resemble the many rare ones. The
+    vocabulary bounds the result."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from sentencepiece import SentencePieceProcessor
@@ -93,8 +95,7 @@ def piece_scores(words: DataFrame, vocabulary_file: str) -> dict[str, float]:
         counts = np.zeros(splitter.get_piece_size())
         for batch in batches:
             ids = splitter.encode(batch["word"].tolist(), num_threads=1)
-            times = np.repeat(batch["n"].to_numpy(), [len(i) for i in ids])
-            counts += np.bincount(np.concatenate([np.array(i, np.int64) for i in ids]), times, len(counts)) if ids else 0
+            counts += np.bincount(np.concatenate([np.array(i, np.int64) for i in ids]), minlength=len(counts)) if ids else 0
         some = np.flatnonzero(counts)
         yield pd.DataFrame({"piece": some, "n": counts[some].astype(np.int64)})
 
@@ -102,7 +103,7 @@ def piece_scores(words: DataFrame, vocabulary_file: str) -> dict[str, float]:
 
     splitter = SentencePieceProcessor(model_file=vocabulary_file)
     counts = np.full(splitter.get_piece_size(), 0.5)
-    found = words.where("n > 0").mapInPandas(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+    found = words.where("n > 0").select("word").mapInPandas(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
     counts[found["piece"]] += found["n"]
     scores = np.log(counts / counts.sum())
     return {splitter.id_to_piece(k): float(s) for k, s in enumerate(scores) if not splitter.is_control(k) and not splitter.is_unknown(k)}
