@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.running import with_total_before
 
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 1_000_000
 MAX_CACHED_WORDS = 200_000
+#: Words tokenised at once; the tokeniser's own results take about a kilobyte a word until they are reduced to ids.
+WORDS_AT_ONCE = 4_000
 END_ID = 1
 #: The linear program sees lengths in this many steps per sequence, rounded up, and pieces of at least LONG steps.
 STEPS, LONG = 64, 24
@@ -39,8 +41,9 @@ def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[
     for part in texts:
         split = [t.encode("utf-8", "replace").split() for t in part]
         new = list(set(chain.from_iterable(split)).difference(known))
-        found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        for words in (new[k : k + WORDS_AT_ONCE] for k in range(0, len(new), WORDS_AT_ONCE)):
+            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
         yield [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
         if len(known) > MAX_CACHED_WORDS:
             for word in new:
