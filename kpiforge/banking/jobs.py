@@ -9,6 +9,11 @@ from kpiforge.banking import measures, queries
 from kpiforge.sources.tables import Tables
 
 
+def bank_monthly_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return measures.monthly_movements(t["clientes"], t["carteras"], t["transacciones"])
+
+
 def bank_monthly_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queries.monthly_by_type(Tables(spark, tables_dir)["transacciones"])
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiforge.banking.queries import (
@@ -458,3 +458,21 @@ SELECT t.ciudad, coalesce(top.n, 0) / 10.0 AS top_share,
        CAST(t.total AS DOUBLE) / NULLIF(CAST((SELECT min(total) FROM t) AS DOUBLE), 0) AS volume_multiple
 FROM t LEFT JOIN top ON top.ciudad IS NOT DISTINCT FROM t.ciudad
 """
+
+
+def monthly_movements(clients: DataFrame, holdings: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per month: transactions, holdings opened and closed, customers who joined, and holdings open at its end.
+
+    Every table is first reduced to one row per month, so the running total sorts only as many rows as there are months.
+    """
+    names = ["transactions", "holdings_opened", "holdings_closed", "customers_joined"]
+    dated = [(transactions, "fecha"), (holdings, "fecha_apertura"), (holdings, "fecha_cierre"), (clients, "fecha_alta")]
+    months = None
+    for name, (table, day) in zip(names, dated):
+        counts = table.where(F.col(day).isNotNull()).groupBy(month_start(day).alias("mes")).agg(F.count(F.lit(1)).alias(name))
+        months = counts if months is None else months.unionByName(counts, allowMissingColumns=True)
+    so_far = Window.orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        months.groupBy("mes").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+        .withColumn("open_holdings", F.sum(F.col("holdings_opened") - F.col("holdings_closed")).over(so_far))
+    )

@@ -8,7 +8,7 @@ Technicians are counted by name, as the report does, not by account; a null name
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions import after_time_of_day, ratio, weekday_name, weekday_num
@@ -81,3 +81,25 @@ def by_weekday(clock: DataFrame) -> DataFrame:
 def avg_teams(teams: DataFrame) -> DataFrame:
     """Mean teams over reported days; missing days are not zeros, and a count without a day is no report."""
     return teams.where(F.col("team_date").isNotNull()).agg(F.avg("qty_teams").cast("double").alias("avg_teams"))
+
+
+def site_visits(clock: DataFrame, max_hours: int = 24) -> DataFrame:
+    """One row per clock-in at a site, with the clock-out that ends the visit and the hours between them.
+
+    The next scan of the account at the site ends the visit if it is a clock-out at most ``max_hours`` later, also
+    across midnight; otherwise the visit stays open. Repeated scans count once, and a clock-out comes before a clock-in
+    of the same moment.
+    """
+    scans = (
+        clock.where(F.col("site_name").isNotNull() & F.col("clock_time").isNotNull())
+        .select("account", "site_name", "clock_time", F.lower("direction").alias("direction"))
+        .where(F.col("direction").isin(CLOCK_IN, CLOCK_OUT)).distinct()
+    )
+    in_order = Window.partitionBy("account", "site_name").orderBy("clock_time", F.desc("direction"))
+    following = F.lead(F.struct("clock_time", "direction")).over(in_order)
+    hours = F.timestamp_diff("MICROSECOND", F.col("clock_time"), F.col("next.clock_time")) / F.lit(3_600_000_000.0)
+    ends = (F.col("next.direction") == CLOCK_OUT) & (hours <= max_hours)
+    return scans.withColumn("next", following).where(F.col("direction") == CLOCK_IN).select(
+        "account", "site_name", F.col("clock_time").alias("clock_in"),
+        F.when(ends, F.col("next.clock_time")).alias("clock_out"), F.when(ends, hours).alias("hours"),
+    )

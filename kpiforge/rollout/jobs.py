@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kpiforge.rollout import attendance
 from kpiforge.rollout import milestones as m
 from kpiforge.sources.tables import Tables
 
@@ -65,6 +66,18 @@ def rollout_milestone_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.milestone_trend(_ms(spark, tables_dir))
 
 
+def rollout_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return m.period_counts(_ms(spark, tables_dir))
+
+
+def rollout_preinstall_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return m.preinstall_delay(Tables(spark, tables_dir)["sites"])
+
+
+def attendance_site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attendance.site_visits(Tables(spark, tables_dir)["clock_scans"])
+
+
 # Reference SQL (DuckDB, over views named after the input tables) for the reports above.
 REFERENCE_SQL = {
     "rollout_milestones": m.MILESTONES_SQL,

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions import ratio, week_start
+from kpiforge.functions import month_start, ratio, week_start
 from kpiforge.operators.quantiles import percentiles_by_group
 from kpiforge.operators.relational import attach_scalars, running_total
 
@@ -265,3 +265,32 @@ def progress_with_weekly_change(ms: DataFrame, as_of: date, stages: Sequence[str
         ratio(F.count_if(done_now), F.count(F.lit(1))).alias("progress"),
         ratio(F.count_if(done_before), F.count(F.lit(1))).alias("_before"),
     ).select("progress", ((F.col("progress") - F.col("_before")) * 100).alias("progress_change_pts"))
+
+
+def period_counts(ms: DataFrame) -> DataFrame:
+    """Sites planned, done and pending per stage and calendar month. A milestone counts as planned in the month of its
+    plan date and as done in the month of its actual date, so pending sites may be negative."""
+    dated = ms.select("stage", F.inline(F.array(
+        F.struct(F.col("plan_date").alias("day"), F.lit(1).alias("planned"), F.lit(0).alias("done")),
+        F.struct(F.col("actual_date").alias("day"), F.lit(0).alias("planned"), F.lit(1).alias("done")),
+    ))).where(F.col("day").isNotNull())
+    counts = dated.groupBy("stage", month_start("day").alias("month")).agg(
+        F.sum("planned").alias("planned_sites"), F.sum("done").alias("done_sites")
+    )
+    return counts.select(
+        "*", (F.col("planned_sites") - F.col("done_sites")).alias("pending_sites"),
+        ratio(F.col("done_sites"), F.col("planned_sites")).alias("completion"),
+    )
+
+
+def preinstall_delay(sites: DataFrame) -> DataFrame:
+    """Pre-installation per site: planned and actual days, delay at start and end (negative when early), and status."""
+    return sites.select(
+        "site_id",
+        F.date_diff("pre_plan_end", "pre_plan_start").alias("planned_days"),
+        F.date_diff("pre_actual_end", "pre_actual_start").alias("actual_days"),
+        F.date_diff("pre_actual_start", "pre_plan_start").alias("start_delay"),
+        F.date_diff("pre_actual_end", "pre_plan_end").alias("end_delay"),
+        F.when(F.col("pre_actual_end").isNotNull(), "done").when(F.col("pre_actual_start").isNotNull(), "running")
+        .otherwise("not started").alias("status"),
+    )

@@ -57,6 +57,9 @@ DDL = {
         "account STRING, name STRING, company STRING, clock_time TIMESTAMP_NTZ, direction STRING, "
         "site_name STRING"
     ),
+    "clock_scans": (
+        "account STRING, name STRING, company STRING, site_name STRING, clock_time TIMESTAMP_NTZ, direction STRING"
+    ),
     "teams": "team_date DATE, qty_teams INT",
     # generic event log
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",

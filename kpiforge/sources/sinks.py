@@ -93,6 +93,10 @@ CSV_TEXT = {
 }
 
 
+#: Stands for an empty text while a file is read, because Spark turns empty fields into nulls.
+EMPTY_MARK = "\ue000empty"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV files in ``path``, replacing what an earlier export left there.
     Numbers are written as plain decimal text and nulls as empty fields; an empty text is a pair of quotes. Outer
@@ -102,9 +106,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_as_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read headed CSV files back with every column as a string."""
+    """Read headed CSV files back with every column as a string; a pair of quotes is an empty text, not a null."""
     text_schema = StructType.fromDDL(", ".join(f"`{c}` STRING" for c in columns))
-    return spark.read.schema(text_schema).options(**CSV_TEXT, multiLine="true").csv(path)
+    read = spark.read.schema(text_schema).options(**CSV_TEXT, multiLine="true", emptyValue=EMPTY_MARK).csv(path)
+    return read.select(*[F.when(F.col(f"`{c}`") == EMPTY_MARK, "").otherwise(F.col(f"`{c}`")).alias(c) for c in columns])
 
 
 def describe_table(df: DataFrame) -> DataFrame:
