@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import let, table, words
+from kpiforge.llm.common import WORD, let, table, words
 
 WINDOW = 8
 _SPACES = " \t\n\x0b\x0c\r"
@@ -79,10 +79,9 @@ def _distinct_lines(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def depleted_documents(
-    docs: DataFrame, host: str = "source", min_documents: int = 20, max_share: float = 0.1, min_left: float = 1 / 3
-) -> DataFrame:
-    """The ids of documents that lose more than ``1 - min_left`` of their words with the common lines of their host.
+def common_line_words(docs: DataFrame, host: str = "source", min_documents: int = 20, max_share: float = 0.1) -> DataFrame:
+    """``doc_id, removed``: how many words each document loses with the common lines of its host; only documents that
+    lose some.
 
     A line is common if more than ``min_documents`` distinct documents of the host have it, and more than
     ``max_share`` of them. The document with the smallest id among those with a common line keeps it. A null host
@@ -101,32 +100,37 @@ def depleted_documents(
         .where(F.col("n") > max_share * F.col("documents"))
         .select("host", "line", "first_id")
     )
-    removed = (
+    return (
         lines.join(common, ["host", "line"]).where(F.col("doc_id") != F.col("first_id"))
         .groupBy("doc_id").agg(F.sum("words").alias("removed"))
     )
-    sizes_in_words = docs.select("doc_id", F.size(words(F.col("text"))).alias("all"))
-    return (
-        sizes_in_words.join(removed, "doc_id").where(F.col("all") - F.col("removed") < min_left * F.col("all"))
-        .select("doc_id").distinct()
-    )
+
+
+def is_depleted(n_words: Column, removed: Column, min_left: float = 1 / 3) -> Column:
+    """Whether less than ``min_left`` of a document's words remain without the common lines; ``removed`` may be null."""
+    return F.coalesce(n_words - removed < min_left * n_words, F.lit(False))
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measures and verdict of every document: ``base_failed`` by its own measures, ``kept`` if neither these nor
     the common lines of its host speak against it."""
     measured = docs.select("doc_id", text_measures(F.col("text")).alias("m"))
-    depleted = depleted_documents(docs, host).withColumn("depleted", F.lit(True))
     failed = fails_alone(F.col("m"))
-    return measured.join(depleted, "doc_id", "left").select(
-        "doc_id", "m.*", failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept")
+    return measured.join(common_line_words(docs, host), "doc_id", "left").select(
+        "doc_id", "m.*", failed.alias("base_failed"), (~failed & ~is_depleted(F.col("m.n_words"), F.col("removed"))).alias("kept")
     )
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass both rules, with all their columns."""
-    good = docs.where(~fails_alone(text_measures(F.col("text"))))
-    return good.join(depleted_documents(docs, host), "doc_id", "left_anti")
+    good = docs.where(let(text_measures(F.col("text")), lambda measures: ~fails_alone(measures)))
+    losses = common_line_words(docs, host).select("doc_id", F.col("removed").alias("_removed"))
+    n_words = F.regexp_count("text", F.lit(WORD))
+    return (
+        good.join(losses, "doc_id", "left")
+        .where(F.col("_removed").isNull() | ~is_depleted(n_words, F.col("_removed")))
+        .select(*[good[c] for c in docs.columns])
+    )
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
