@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -43,7 +44,7 @@ def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[
         new = list(set(chain.from_iterable(split)).difference(known))
         for words in (new[k : k + WORDS_AT_ONCE] for k in range(0, len(new), WORDS_AT_ONCE)):
             found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            known.update(zip(words, (array("I", e.ids).tobytes() for e in found)))
         yield [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
         if len(known) > MAX_CACHED_WORDS:
             for word in new:
