@@ -7,6 +7,11 @@ at a level with a probability of one minus their similarity. Candidate links are
 
 Equal texts are merged before the join, and only links between different groups are confirmed, so a large group of
 copies costs about one link per text.
+
+Nodes that stay large are only linked up between neighbours, which misses texts whose one partner is far off in the
+order, such as many edited copies that are like their original but not like each other. So texts of different groups
+that share two minwise shingles meet once more, in crowds, and there all pairs across groups are compared on their full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +33,11 @@ TREES = 8
 LEVELS = 6
 #: Texts that a node may hold to be compared exhaustively.
 NODE = 8
+#: Pairs of minwise hashes that bring texts of different groups together. Texts with a similarity of 0.75 share none of
+#: these pairs in about one of 500,000 cases.
+PAIRS = 16
+#: Shingles in one block of a crowd; larger crowds are compared block by block.
+BLOCK = 100_000
 #: Ids up to which the texts with candidate links are picked by a broadcast of these ids (8 bytes each).
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -136,6 +146,75 @@ def _confirmed(links: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that join up all groups of these texts between which any two texts are similar."""
+    texts = rows["text"].fillna("").tolist()
+    sets = [shingle_sets(texts[part])[:2] for part in slices([len(t) for t in texts], BYTES_AT_ONCE)]
+    size = np.concatenate([np.diff(bounds) for _, bounds in sets])
+    ids, group = rows["doc_id"].to_numpy()[size > 0], rows["group"].to_numpy()[size > 0]
+    size = size[size > 0]
+    ends = np.cumsum(size)
+    starts = ends - size
+    _, shingle, holders = np.unique(np.concatenate([v for v, _ in sets]), return_inverse=True, return_counts=True)
+    # Texts made of the most widespread shingles come first: an original is like more texts than its copies are.
+    central = np.argsort(-np.add.reduceat(holders[shingle], starts) / size, kind="stable") if len(size) else []
+    held = np.zeros(len(holders), np.int32)
+    left, right = [], []
+    largest = None
+    for k in central:
+        # Two texts of different groups are not both in the largest one, so its own texts need no turn.
+        if group[k] == largest:
+            continue
+        mine = shingle[starts[k] : ends[k]]
+        held[mine] = 1
+        shared = np.add.reduceat(held[shingle], starts)
+        held[mine] = 0
+        alike = (100 * shared >= percent * (size + size[k] - shared)) & (group != group[k])
+        joined, first = np.unique(group[alike], return_index=True)
+        left += [ids[k]] * len(first)
+        right += ids[alike][first].tolist()
+        to = largest if largest in joined else group[k]
+        group = np.where(np.isin(group, joined) | (group == group[k]), to, group)
+        if largest is None:
+            names, number = np.unique(group, return_counts=True)
+            largest = names[number.argmax()]
+    return pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)}, dtype="int64")
+
+
+def _crowd_links(classes: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between similar texts of different groups that share a pair of minwise hashes."""
+    pair = F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))).alias("pair")
+    # Texts that share a small first node have been compared, so what is left to find lies between texts of large ones.
+    node = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("tree"), F.substring("minima", 4 * LEVELS * k + 1, 4).alias("least")) for k in range(TREES)
+    ])).alias("node")
+    nodes = classes.select("doc_id", node)
+    large = nodes.groupBy("node").count().where(F.col("count") > NODE).select("node")
+    crowded = nodes.join(large, "node", "left_semi").select("doc_id").distinct()
+    met = staged(
+        classes.join(crowded, "doc_id", "left_semi").join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group"), "minima", pair)
+        .select("doc_id", "n_shingles", "group", F.xxhash64("pair", F.substring("minima", F.col("pair") * 8 + 1, F.lit(8))).alias("crowd")),
+        "near-duplicate-meetings",
+    )
+    crowds = (
+        met.groupBy("crowd").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("total"))
+        .where(F.col("low") < F.col("high")).select("crowd", F.ceil(F.col("total") / BLOCK).cast("int").alias("blocks"))
+    )
+    # Each text goes to every pair of two blocks that has its own, so any two texts of a crowd meet.
+    block, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    apart = (F.col("block") != F.col("other")) | (F.col("blocks") == 1)
+    members = staged(
+        met.join(crowds, "crowd").select("doc_id", "group", "crowd", "blocks", block.alias("block"), other.alias("other")).where(apart)
+        .select("doc_id", "group", "crowd", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")),
+        "near-duplicate-crowds",
+    )
+    return (
+        members.join(docs, "doc_id").groupBy("crowd", "row", "column")
+        .applyInPandas(lambda rows: _links_across(rows, percent), "a long, b long").distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every document with the group of near-duplicates it belongs to.
 
@@ -181,7 +260,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     if not rest.isEmpty():
         more = staged(_confirmed(rest, docs, percent), "near-duplicate-links")
         if not more.isEmpty():
-            groups = connected_components(sure.union(more))
+            sure = sure.union(more)
+            groups = connected_components(sure)
+    across = staged(_crowd_links(classes, groups, docs, percent), "near-duplicate-links")
+    if not across.isEmpty():
+        groups = connected_components(sure.union(across))
     classes = classes.select("sequence", "n_shingles", F.col("doc_id").alias("id")).join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return (

@@ -58,6 +58,20 @@ def test_large_groups_stay_whole(documents_of):
     assert {tuple(r) for r in found} == {(0, 3000), (3000, 400)}
 
 
+def test_copies_that_are_only_like_their_original(documents_of):
+    """Hundreds of copies with edits of their own: each is linked with the original, hardly any with another copy."""
+    rng, rows = random.Random(5), []
+    original = prose(rng, 300).split()
+    for i in range(400):
+        words = list(original)
+        for at in rng.sample(range(300), 0 if i == 250 else rng.choice([7, 8, 9])):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words), "a"))
+    expected = groups_by_brute_force(rows)
+    assert sum(kept for *_, kept in expected) < 100
+    assert {tuple(r) for r in near_duplicate_groups(documents_of(rows)).collect()} == expected
+
+
 def test_odd_rows_and_empty_tables(documents_of, odd_rows):
     docs = documents_of([*odd_rows, (None, "no id", "a")])
     found = {r["doc_id"]: r for r in near_duplicate_groups(docs).collect()}
