@@ -2,9 +2,10 @@
 
 Every run of text in a page has a path of tags from the root. Paths that carry the article hold much text and much
 punctuation per run; menus and labels hold little of either. The two ratios are smoothed over neighbouring paths, fused,
-and compared with a threshold, which marks the content paths. The smallest element that holds nearly all text of content
-paths is the article, so that headings and short lines within it stay. Parts that say by their tag, role or class that
-they are something else (menus, notices, comments and the like) are left out first.
+and compared with a threshold, which marks the content paths. The smallest element that holds all text of content paths,
+or the article element around it, is the article, so that short lines within it stay, as do the headings before it. Parts
+that say by their tag, role or class that they are something else (menus, notices, comments and the like) are left out
+first, unless such a name is on a wrapper around the article itself.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ CLOSES = {
 }
 #: Elements too small to be taken for the whole article.
 SMALL = INLINE | frozenset("p li dt dd td th tr h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements nested deeper than this count as part of the one around them.
 MAX_DEPTH = 300
 SCOPES = frozenset("ul ol dl table article section div body html main".split())
@@ -60,12 +62,17 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "path", "depth")
+    __slots__ = ("tag", "parent", "out", "path", "depth", "beside", "article")
 
-    def __init__(self, tag: str, parent: "_Element | None", out: bool, label: str = ""):
+    def __init__(self, tag: str, parent: "_Element | None", out: bool, label: str = "", aside: bool = False):
         self.tag, self.parent, self.out = tag, parent, out
         self.path = f"{parent.path}/{tag}{label}" if parent else tag
         self.depth = parent.depth + 1 if parent else 0
+        whole = tag in ("html", "body", "article", "main")
+        # The nearest element, this one included, that is named as a part beside the article, and the nearest article.
+        # The page itself may be named after what it shows, such as a page with a sidebar.
+        self.beside = self if aside and not whole else parent and parent.beside
+        self.article = self if tag in ("article", "main") and not aside else parent and parent.article
 
 
 def _beside(attributes: str) -> tuple[bool, str]:
@@ -113,8 +120,7 @@ def _runs(html: str) -> Iterator[tuple[_Element, int, str]]:
                     here = up.parent
                 up = up.parent
         aside, names = _beside(attributes) if attributes else (False, "")
-        # The page itself may be named after what it shows, such as a page with a sidebar.
-        out = here.out or tag in LEFT_OUT or (aside and tag not in ("html", "body", "article", "main"))
+        out = here.out or tag in LEFT_OUT
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             if not here.out and tag not in LEFT_OUT:
@@ -122,7 +128,37 @@ def _runs(html: str) -> Iterator[tuple[_Element, int, str]]:
             at = close.end() if close else len(html)
             continue
         if here.depth < MAX_DEPTH:
-            here = _Element(tag, here, out, f".{names}" if names else "")
+            here = _Element(tag, here, out, f".{names}" if names else "", aside)
+
+
+def _without_parts_beside(runs: list[tuple[_Element, int, str]]) -> list[tuple[_Element, int, str]]:
+    """The runs outside elements named as parts beside the article. A wrapper around the article may have such a name
+    too: it stays if the only article element is in it, or most of the text with little left elsewhere."""
+    own: dict[_Element | None, int] = {None: 0}
+    held: dict[_Element, int] = {}
+    with_article, article_homes = set(), set()
+    for element, _, text in runs:
+        size = len(text.strip())
+        own[element.beside] = own.get(element.beside, 0) + size
+        up = element.beside
+        while up:
+            held[up] = held.get(up, 0) + size
+            up = up.parent.beside
+        if size and element.article and element.article.beside not in article_homes:
+            up = element.article.beside
+            article_homes.add(up)
+            while up:
+                with_article.add(up)
+                up = up.parent.beside
+    total, free, stays = sum(own.values()), own[None], {None}
+    found = None in article_homes
+    for part in sorted(held, key=lambda e: e.depth):
+        only_article = part in with_article and not found and held[part] > free
+        if part.parent.beside in stays and (only_article or (2 * held[part] > total and held[part] > 5 * free)):
+            stays.add(part)
+            free += own.get(part, 0)
+            found |= part in article_homes
+    return [run for run in runs if run[0].beside in stays]
 
 
 def _content_paths(runs: list[tuple[_Element, int, str]]) -> set[str]:
@@ -143,7 +179,7 @@ def _content_paths(runs: list[tuple[_Element, int, str]]) -> set[str]:
 
 def extract(html: str) -> str:
     """The main text: blocks in page order, white space within a block as one blank, blocks separated by an empty line."""
-    runs = [(element, block, unescape(text)) for element, block, text in _runs(html)]
+    runs = _without_parts_beside([(element, block, unescape(text)) for element, block, text in _runs(html)])
     if not any(text.strip() for _, _, text in runs):
         return ""
     content = _content_paths(runs)
@@ -158,14 +194,18 @@ def extract(html: str) -> str:
             held[id(up)] = held.get(id(up), 0) + size
             elements[id(up)] = up
             up = up.parent
-    main = max((e for k, e in elements.items() if held[k] >= 0.9 * total and e.tag not in SMALL),
+    main = max((e for k, e in elements.items() if held[k] == total and e.tag not in SMALL),
                key=lambda e: e.depth, default=None)
+    main = main and (main.article or main)
     texts: dict[int, list[str]] = {}
+    begun = False
     for element, block, text in runs:
-        up = element
+        up, heading = element, False
         while up and up is not main:
+            heading |= up.tag in HEADINGS
             up = up.parent
-        if up or main is None:
+        begun |= up is not None
+        if up or main is None or (heading and not begun):
             texts.setdefault(block, []).append(text)
     joined = (" ".join("".join(parts).split()) for parts in texts.values())
     return "\n\n".join(text for text in joined if text)

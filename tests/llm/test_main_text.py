@@ -13,6 +13,24 @@ def test_article_without_its_surroundings():
     assert extract(PAGE) == "\n\n".join(["High & dry", text, "Short. Next line", "first item", "second item", (SENTENCE * 3).strip()])
 
 
+def test_headings_and_last_sections_stay_on_long_pages():
+    for length in (1, 40):
+        body = f"<div class=body>{f'<p>{SENTENCE * 3}</p>' * length}</div>"
+        last = f"<div class=end><p>{SENTENCE * 3}</p></div>"
+        for tag in ("article", "div"):
+            found = extract(f"<body><nav>Menu</nav><{tag}><h1>High and dry</h1>{body}{last}</{tag}><footer>End</footer></body>")
+            assert found.split("\n\n") == ["High and dry", *[(SENTENCE * 3).strip()] * (length + 1)]
+
+
+def test_wrappers_named_after_what_is_beside_the_article():
+    text = (SENTENCE * 3).strip()
+    comments = f"<div class=comments><article class=comment><p>{SENTENCE * 9}</p></article></div>"
+    for names in ('class="content has-sidebar"', 'id="page" class="no-ads"'):
+        for tag in ("article", "div"):
+            page = f"<div {names}><div class=sidebar>Read more.</div><{tag}><p>{text}</p></{tag}>{comments}</div>"
+            assert extract(f"<body><div class=menu>Menu</div>{page}</body>") == text
+
+
 def test_damaged_and_odd_pages(spark):
     deep = "<div>" * 5000 + "deep text" + "</div>" * 5000
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain words"), (5, "u", "<p>open <b>tags<p>here &#x41;&bogus; &lt;"),
