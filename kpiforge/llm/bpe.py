@@ -1,28 +1,29 @@
 """Byte-level BPE encoding that encodes passages shared by many documents once, and decoding.
 
-Texts are cut where a rolling hash of the last bytes is small, so equal passages give equal chunks wherever they stand. Every
-distinct chunk is encoded once, and each document takes the tokens of its chunks. A cut may split what would be one token, so
-the tokens around it are encoded again, over a stretch that widens until its outer tokens agree with those of the chunks.
+Texts are cut where a rolling hash of the last bytes is small, so equal passages give equal chunks wherever they stand. Chunks
+that documents share are encoded once, and each document joins the tokens of its chunks. A cut may split what would be one
+token, so the tokens around it are encoded again, over a stretch that widens until its outer tokens agree with the chunks'.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import slices, table
+from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.hashing import WindowHasher, mix
 
 #: Cuts depend on the WINDOW bytes before them and come about every CHUNK bytes, at least LEAST and at most MOST bytes apart.
 WINDOW, CHUNK, LEAST, MOST = 32, 1024, 64, 16_384
 BYTES_AT_ONCE = 1_000_000
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+SHARED = pa.schema([("key", pa.binary()), ("ids", pa.binary())])
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -133,69 +134,86 @@ def repair(documents: list[list[np.ndarray]], vocabulary: Vocabulary) -> list[np
     return out
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The token ids of every document: ``doc_id`` and ``ids``, unsigned 32-bit little-endian numbers in one binary value.
+def _cut(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[list[bytes]]]]:
+    """The chunks of each text of a batch, a bounded number of bytes at a time."""
+    texts = [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+    for part in slices([len(t) for t in texts], BYTES_AT_ONCE):
+        yield part, [[t[a:b] for a, b in zip([0, *ends], ends)] for t, ends in zip(texts[part], chunk_ends(texts[part]))]
 
-    ``docs`` has ``doc_id`` and ``text`` and is read twice, so it should be a stored table. A null text is empty and has no
-    ids. Repeated rows are returned each. The ids are those of the ``tokenizers`` library without special tokens around the
-    text; strings of special tokens inside it become these tokens.
-    """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def chunks(of_row: Callable) -> Callable:
-        """Cut texts; ``of_row`` turns a batch, each chunk's row in it, its place and its bytes into columns."""
+def _key(chunk: bytes) -> bytes:
+    return hashlib.blake2b(chunk, digest_size=16).digest()
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                values = [t.encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-                for part in slices([len(v) for v in values], BYTES_AT_ONCE):
-                    rows, places, found = [], [], []
-                    for row, (value, ends) in enumerate(zip(values[part], chunk_ends(values[part])), part.start):
-                        for place, (start, end) in enumerate(zip([0, *ends], ends)):
-                            rows.append(row)
-                            places.append(place)
-                            found.append(value[start:end])
-                    yield of_row(batch, rows, places, found)
 
-        return cut
+def most_shared(chunks: DataFrame, shared_bytes: int) -> DataFrame:
+    """The chunks that occur most often, as many as fit into so many bytes: ``key, row``, where ``row`` has the chunk.
 
-    key = lambda chunk: hashlib.blake2b(chunk, digest_size=16).digest()
+    ``chunks`` has ``key``, ``row`` and ``length``. Chunks are ranked by how often they occur, in classes a quarter of a
+    doubling wide; of the last class to fit, the share that fits is taken, by the keys' hashes."""
+    cost, level = F.col("length") + 100, F.floor(4 * F.log2("n")).cast("int")
+    shared = staged(
+        chunks.groupBy("key").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.max("length").alias("length")).where("n > 1")
+        .select("key", "row", cost.alias("cost"), level.alias("level")), "shared-chunks"
+    )
+    left, last, share = shared_bytes, -1, 1.0
+    for row in sorted(shared.groupBy("level").agg(F.sum("cost").alias("cost")).collect(), reverse=True):
+        if row["cost"] > left:
+            last, share = row["level"], left / row["cost"]
+            break
+        left -= row["cost"]
+    chosen = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20))
+    return shared.where((F.col("level") > last) | ((F.col("level") == last) & chosen)).select("key", "row")
 
-    def as_texts(batch, rows, places, found):
-        distinct = list(set(found))
-        return pa.RecordBatch.from_pydict({"key": [key(c) for c in distinct], "chunk": [c.decode() for c in distinct]})
 
-    def as_places(batch, rows, places, found):
-        at = pa.array(rows, pa.int64())
-        return pa.RecordBatch.from_arrays([
-            batch.column("row").take(at), batch.column("doc_id").take(at), pa.array(places, pa.int32()), pa.array(map(key, found), pa.binary()),
-        ], ["row", "doc_id", "place", "key"])
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, shared_bytes: int = 32_000_000) -> DataFrame:
+    """The token ids of every document: ``doc_id`` and ``ids``, unsigned 32-bit little-endian numbers in one binary value.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer_file)
+    ``docs`` has ``doc_id`` and ``text`` and is read three times, so it should be a stored table. A null text is empty and has
+    no ids. Repeated rows are returned each. The ids are those of the ``tokenizers`` library without special tokens around
+    the text; strings of special tokens inside it become these tokens.
+
+    Chunks that several documents share are encoded once and sent to all tasks, up to ``shared_bytes`` of text, those that
+    occur most often first. The others are encoded where they stand, once per batch: sending their tokens would cost more than
+    it saves. The bound never changes the ids.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text")
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = vocabulary.encode(batch.column("chunk").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([i.tobytes() for i in ids], pa.binary())], ["key", "ids"])
+            rows = batch.column("row").to_pylist()
+            for part, texts in _cut(batch):
+                found = [(_key(c), row, len(c)) for row, chunks in zip(rows[part], texts) for c in chunks]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["key", "row", "length"])
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(tokenizer_file)
+    chosen = most_shared(numbered.mapInArrow(places, "key binary, row long, length long"), shared_bytes).toPandas()
+    context = docs.sparkSession.sparkContext
+    rows_of = context.broadcast(dict(zip(map(bytes, chosen["key"]), chosen["row"])))
+
+    def encode_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, row_of = Vocabulary(tokenizer_file), rows_of.value
         for batch in batches:
-            parts = batch.column("parts").to_pylist()
-            for part in slices([sum(len(p["ids"]) for p in ps) for ps in parts], 4 * BYTES_AT_ONCE):
-                documents = [[np.frombuffer(p["ids"], "<u4") for p in ps] for ps in parts[part]]
-                ids = repair(documents, vocabulary)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[part], pa.array([i.tobytes() for i in ids], pa.binary())
-                ], ["doc_id", "ids"])
-
-    distinct = texts.select("text").mapInArrow(chunks(as_texts), "key binary, chunk string").distinct()
-    encoded = distinct.mapInArrow(encode, "key binary, ids binary")
-    placed = texts.mapInArrow(chunks(as_places), "row long, doc_id long, place int, key binary")
-    return (
-        placed.join(encoded, "key").groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-        .select("doc_id", "parts").mapInArrow(join, "doc_id long, ids binary")
-    )
+            rows = batch.column("row").to_pylist()
+            for part, texts in _cut(batch):
+                found = {key: c for row, chunks in zip(rows[part], texts) for c in chunks if row_of.get(key := _key(c)) == row}
+                ids = vocabulary.encode([c.decode() for c in found.values()])
+                yield pa.RecordBatch.from_pydict({"key": list(found), "ids": [i.tobytes() for i in ids]}, SHARED)
+
+    shared = numbered.mapInArrow(encode_shared, "key binary, ids binary").toPandas() if len(chosen) else chosen.assign(ids=None)
+    encoded = context.broadcast(dict(zip(map(bytes, shared["key"]), map(bytes, shared["ids"]))))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, known = Vocabulary(tokenizer_file), encoded.value
+        for batch in batches:
+            for part, texts in _cut(batch):
+                own = {c: known.get(_key(c)) for chunks in texts for c in chunks}
+                new = [c for c, ids in own.items() if ids is None]
+                own = {c: np.frombuffer(ids, "<u4") for c, ids in own.items() if ids is not None}
+                own |= zip(new, vocabulary.encode([c.decode() for c in new]))
+                ids = repair([[own[c] for c in chunks] for chunks in texts], vocabulary)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
