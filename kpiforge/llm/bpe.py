@@ -8,11 +8,14 @@ token, so the tokens around it are encoded again, over a stretch that widens unt
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,10 @@ from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.hashing import WindowHasher, mix
 
 #: Cuts depend on the WINDOW bytes before them and come about every CHUNK bytes, at least LEAST and at most MOST bytes apart.
-WINDOW, CHUNK, LEAST, MOST = 32, 1024, 64, 16_384
-BYTES_AT_ONCE = 1_000_000
+WINDOW, CHUNK, LEAST, MOST = 32, 1024, 64, 4096
+BYTES_AT_ONCE = 500_000
+#: How byte-level vocabularies split a text into words before merging; tokens never cross these borders.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 SHARED = pa.schema([("key", pa.binary()), ("ids", pa.binary())])
 _SPACE = np.zeros(256, bool)
@@ -55,33 +60,49 @@ def chunk_ends(texts: list[bytes]) -> list[list[int]]:
 
 
 class Vocabulary:
-    """A byte-level BPE tokeniser with the bytes of each of its tokens."""
+    """A byte-level BPE vocabulary, read from a file of the ``tokenizers`` library, with the bytes of each token.
 
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    Short texts are encoded by ``tiktoken``, several times faster than ``tokenizers`` and with the same ids, since the ids of
+    such a vocabulary follow the order of its merges. Its time grows with the square of an unbroken word, so longer texts
+    are left to ``tokenizers``."""
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer_file: str):
+        self.file = tokenizer_file
+        with open(tokenizer_file, encoding="utf-8") as file:
+            parsed = json.load(file)
         # Byte-level vocabularies write printable Latin-1 characters as themselves and all other bytes from U+0100 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
-        entries = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.bytes = [b""] * (max(entries.values()) + 1)
-        for token, i in entries.items():
-            self.bytes[i] = token.encode() if token in added else bytes(map(byte_of.__getitem__, token))
+        self.added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self.ids = {bytes(map(byte_of.__getitem__, t)): i for t, i in parsed["model"]["vocab"].items() if t not in self.added}
+        self.bytes = [b""] * (max([*self.ids.values(), *self.added.values()]) + 1)
+        for token, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.added.items())]:
+            self.bytes[i] = token
         # No token reaches from a character other than white space into white space.
         self.starts_blank = np.array([bool(b) and _SPACE[b[0]] for b in self.bytes])
         self.ends_solid = np.array([bool(b) and b[-1] < 128 and b[-1] > 32 for b in self.bytes])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = []
-        for part in slices([len(t) for t in texts], BYTES_AT_ONCE):
-            found += [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)]
-        return found
+    @cached_property
+    def short(self):
+        import tiktoken
+
+        return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=self.ids, special_tokens=self.added)
+
+    @cached_property
+    def long(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) > MOST:
+            return np.array(self.long.encode(text, add_special_tokens=False).ids, "<u4")
+        return self.short.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens, special ones included."""
@@ -113,13 +134,11 @@ def repair(documents: list[list[np.ndarray]], vocabulary: Vocabulary) -> list[np
                 reach[i] = (safe, joins, 2)
     while reach:
         stretches = {i: _stretches(*work) for i, work in reach.items()}
-        texts = [vocabulary.decode(out[i][a:d]).decode() for i, found in stretches.items() for a, _, _, d in found]
-        encoded = iter(vocabulary.encode(texts))
         again = {}
         for i, found in stretches.items():
             ids, pieces, at, agreed = out[i], [], 0, True
             for a, b, c, d in found:
-                new = next(encoded)
+                new = vocabulary.encode(vocabulary.decode(ids[a:d]).decode())
                 # The parts at both ends lie outside the join: there the chunks' tokens must come out again.
                 agreed &= a == 0 or np.array_equal(new[: b - a], ids[a:b])
                 agreed &= d == len(ids) or np.array_equal(new[len(new) - (d - c) :], ids[c:d])
@@ -136,9 +155,10 @@ def repair(documents: list[list[np.ndarray]], vocabulary: Vocabulary) -> list[np
 
 def _cut(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[list[bytes]]]]:
     """The chunks of each text of a batch, a bounded number of bytes at a time."""
-    texts = [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
-    for part in slices([len(t) for t in texts], BYTES_AT_ONCE):
-        yield part, [[t[a:b] for a, b in zip([0, *ends], ends)] for t, ends in zip(texts[part], chunk_ends(texts[part]))]
+    column = batch.column("text")
+    for part in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist(), BYTES_AT_ONCE):
+        texts = [t or b"" for t in column[part].cast(pa.binary()).to_pylist()]
+        yield part, [[t[a:b] for a, b in zip([0, *ends], ends)] for t, ends in zip(texts, chunk_ends(texts))]
 
 
 def _key(chunk: bytes) -> bytes:
@@ -196,8 +216,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, shared_
             rows = batch.column("row").to_pylist()
             for part, texts in _cut(batch):
                 found = {key: c for row, chunks in zip(rows[part], texts) for c in chunks if row_of.get(key := _key(c)) == row}
-                ids = vocabulary.encode([c.decode() for c in found.values()])
-                yield pa.RecordBatch.from_pydict({"key": list(found), "ids": [i.tobytes() for i in ids]}, SHARED)
+                ids = [vocabulary.encode(c.decode()).tobytes() for c in found.values()]
+                yield pa.RecordBatch.from_pydict({"key": list(found), "ids": ids}, SHARED)
 
     shared = numbered.mapInArrow(encode_shared, "key binary, ids binary").toPandas() if len(chosen) else chosen.assign(ids=None)
     encoded = context.broadcast(dict(zip(map(bytes, shared["key"]), map(bytes, shared["ids"]))))
@@ -206,10 +226,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, shared_
         vocabulary, known = Vocabulary(tokenizer_file), encoded.value
         for batch in batches:
             for part, texts in _cut(batch):
-                own = {c: known.get(_key(c)) for chunks in texts for c in chunks}
-                new = [c for c, ids in own.items() if ids is None]
-                own = {c: np.frombuffer(ids, "<u4") for c, ids in own.items() if ids is not None}
-                own |= zip(new, vocabulary.encode([c.decode() for c in new]))
+                own = {}
+                for chunk in {c for chunks in texts for c in chunks}:
+                    ids = known.get(_key(chunk))
+                    own[chunk] = vocabulary.encode(chunk.decode()) if ids is None else np.frombuffer(ids, "<u4")
                 ids = repair([[own[c] for c in chunks] for chunks in texts], vocabulary)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], pa.array([i.tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
 
@@ -223,8 +243,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(tokenizer_file)
         for batch in batches:
-            texts = [vocabulary.decode(np.frombuffer(ids, "<u4")).decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for part in slices(pc.binary_length(batch.column("ids")).to_pylist(), BYTES_AT_ONCE):
+                rows = batch[part]
+                texts = [vocabulary.decode(np.frombuffer(ids, "<u4")).decode("utf-8", "replace") for ids in rows.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
 
     return encoded.mapInArrow(decode, "doc_id long, ids binary, text string")
 

@@ -55,6 +55,6 @@ def test_cuts_anywhere_are_repaired(tokenizer_file):
     documents = []
     for text in texts * 25:
         cuts = sorted(rng.sample(range(1, len(text)), 6))
-        documents.append(vocabulary.encode([text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]))
-    for ids, whole in zip(bpe.repair(documents, vocabulary), vocabulary.encode(texts * 25)):
-        assert ids.tolist() == whole.tolist()
+        documents.append([vocabulary.encode(text[a:b]) for a, b in zip([0, *cuts], [*cuts, len(text)])])
+    for ids, text in zip(bpe.repair(documents, vocabulary), texts * 25):
+        assert ids.tolist() == vocabulary.encode(text).tolist() == vocabulary.long.encode(text, add_special_tokens=False).ids
