@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.banking import measures, queries
+from kpiforge.banking import measures, queries, slicers
 from kpiforge.sources.tables import Tables
 
 
@@ -165,3 +165,13 @@ REFERENCE_SQL = {
     "bank_segment_monthly_balance": measures.SEGMENT_MONTHLY_BALANCE_SQL,
     "bank_idle_products": queries.IDLE_PRODUCTS_SQL,
 }
+
+
+def bank_report_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return slicers.report_cube(t["clientes"], t["productos"], t["carteras"], t["transacciones"])
+
+
+def bank_calendar_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return slicers.calendar_roles(t["transacciones"], t["carteras"], t["clientes"])

@@ -182,9 +182,7 @@ FROM transacciones GROUP BY tipo
 def active_customers(clientes: DataFrame, carteras: DataFrame) -> DataFrame:
     """Distinct customers with an open holding, per segment."""
     holders = active_holdings(carteras).select("cliente_id").distinct()
-    return with_segment(holders, clientes).groupBy("segmento").agg(
-        F.count(F.lit(1)).alias("active_customers")
-    )
+    return with_segment(holders, clientes).groupBy("segmento").agg(F.count("cliente_id").alias("active_customers"))
 
 
 ACTIVE_CUSTOMERS_SQL = """

@@ -75,11 +75,6 @@ def both_sides_bytes(ul="l4_ul_throughput", dw="l4_dw_throughput") -> Column:
     return col_(ul) + col_(dw)
 
 
-def round_half_up(c, places: int = 2) -> Column:
-    """Round halves away from zero, on an exact decimal, returned as double."""
-    return F.round(col_(c), places).cast("double")
-
-
 def percent(numerator, denominator, places: int = 2) -> Column:
     """``round(100 * numerator / denominator, places)`` as double; null when the denominator is 0 or null.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.rollout import attendance
+from kpiforge.rollout import attendance, teams
 from kpiforge.rollout import milestones as m
 from kpiforge.sources.tables import Tables
 
@@ -78,6 +78,15 @@ def attendance_site_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attendance.site_visits(Tables(spark, tables_dir)["clock_scans"])
 
 
+def rollout_teams_behind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return teams.teams_behind(_ms(spark, tables_dir), Tables(spark, tables_dir)["clock_scans"])
+
+
+def rollout_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return teams.weekly_report(_ms(spark, tables_dir), t["clock_scans"], t["team_counts"])
+
+
 # Reference SQL (DuckDB, over views named after the input tables) for the reports above.
 REFERENCE_SQL = {
     "rollout_milestones": m.MILESTONES_SQL,

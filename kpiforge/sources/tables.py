@@ -38,21 +38,6 @@ class Tables:
         return scan_table(self.spark, self.tables_dir, name)
 
 
-def scan_table_family(
-    spark: SparkSession, sources: dict[object, str], shard_col: str, table_schema=None
-) -> DataFrame:
-    """Read same-shaped tables that differ only by origin as one DataFrame.
-
-    ``sources`` maps each shard value (a node, an application, a period) to a path. The rows keep
-    their origin in ``shard_col``, so a later filter on it prunes whole sources from the plan.
-    """
-    frames = []
-    for shard, path in sources.items():
-        reader = spark.read if table_schema is None else spark.read.schema(table_schema)
-        frames.append(reader.parquet(path).withColumn(shard_col, F.lit(shard)))
-    return union_all(frames)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """Bag union (UNION ALL) of DataFrames matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

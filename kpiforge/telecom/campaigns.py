@@ -127,3 +127,34 @@ lists AS (
   SELECT 'prepaid', switch_status FROM enriched
   WHERE user_type = 'PREPAID' AND total_ps_traffic_gb >= 15 AND layer3name LIKE '%URBAN%')
 SELECT list_name, switch_status, count(*) AS user_count FROM lists GROUP BY list_name, switch_status"""
+
+
+def opportunity_report(enriched: DataFrame, locations: DataFrame) -> DataFrame:
+    """Inactive 5G handset owners per plan, department and likely cause: ``user_type, departamento, cause, owners,
+    urban_owners, total_traffic_gb``.
+
+    The cause is the 5G switch ('switch off', or 'switch unknown' without signalling), a main site without a 5G cell ('no 5G
+    site'), or neither ('not used'). Every inactive owner counts once, also without a main site."""
+    sites_5g = locations.where(F.col("access_type") == "5G").select(F.col("bscrnc_name").alias("_site")).distinct()
+    cause = (
+        F.when(F.col("switch_status").isNull(), "switch unknown").when(F.col("switch_status") == 0, "switch off")
+        .when(F.col("_site").isNotNull(), "not used").otherwise("no 5G site")
+    )
+    return (
+        enriched.join(sites_5g, F.col("site_name") == F.col("_site"), "left")
+        .groupBy("user_type", "departamento", cause.alias("cause"))
+        .agg(
+            F.count(F.lit(1)).alias("owners"), F.count_if(is_urban()).alias("urban_owners"),
+            F.sum("total_ps_traffic_gb").alias("total_traffic_gb"),
+        )
+    )
+
+
+OPPORTUNITY_REPORT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT user_type, departamento,
+       CASE WHEN switch_status IS NULL THEN 'switch unknown' WHEN switch_status = 0 THEN 'switch off'
+            WHEN site_name IN (SELECT bscrnc_name FROM locations WHERE access_type = '5G' AND bscrnc_name IS NOT NULL) THEN 'not used'
+            ELSE 'no 5G site' END AS cause,
+       count(*) AS owners, count(*) FILTER (WHERE layer3name LIKE '%URBAN%') AS urban_owners,
+       sum(total_ps_traffic_gb) AS total_traffic_gb
+FROM enriched GROUP BY ALL"""

@@ -15,7 +15,7 @@ from kpiforge.session import job_dir, work_dir
 from kpiforge.sources.sinks import describe_table, export_csv, read_csv_as_text, replace_table, write_stage
 from kpiforge.sources.tables import Tables, table_path
 from kpiforge.streaming.segmentation_streams import table_pattern, update_daily_traffic, update_switch_daily
-from kpiforge.telecom import bands, base, campaigns, loads, sites, switch, traffic
+from kpiforge.telecom import adoption, bands, base, campaigns, loads, priority, sites, switch, traffic
 from kpiforge.telecom.config import DEFAULT_SCOPE, EXPORT_LAYOUT, RAT_5G, WEEK_SCOPE, Scope
 
 
@@ -184,6 +184,43 @@ def tel_5g_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.traffic5g
 
 
+def tel_5g_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return adoption.retention(tel_5g_traffic(spark, tables_dir))
+
+
+def tel_5g_longest_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Segmentation(spark, tables_dir)
+    return adoption.longest_gap(s.segments, s.traffic5g, s.scope)
+
+
+def tel_5g_users_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summaries are stored in the job's folder, from which any later question can be answered too."""
+    folder = job_dir(spark, "daily-5g-users", tables_dir)
+    return adoption.users_of_ranges(write_stage(adoption.daily_user_sketches(tel_5g_traffic(spark, tables_dir)), folder))
+
+
+def tel_switch_at_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Segmentation(spark, tables_dir)
+    return adoption.switch_at_traffic(s.daily, s.switch_daily, s.t["terminals"])
+
+
+def tel_model_switch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Segmentation(spark, tables_dir)
+    return switch.model_switch_rate(s.switch_daily, s.t["terminals"])
+
+
+def segmentation_opportunity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Segmentation(spark, tables_dir)
+    return campaigns.opportunity_report(s.enriched, s.t["locations"])
+
+
+def campaign_priority_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The features are written once, so that the passes of the fit don't repeat the joins."""
+    s = Segmentation(spark, tables_dir)
+    features = priority.owner_features(s.segments, s.traffic5g, s.summary, s.main_site, s.switch_by_user)
+    return priority.priority_scores(write_stage(features, f"{work_dir(spark, 'priority')}/features"))
+
+
 def tel_legacy_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Segmentation(spark, tables_dir).legacy
 

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions import epoch_day
-from kpiforge.telecom.base import CAPABLE_CATALOG_CTE, capable_catalog
+from kpiforge.functions import epoch_day, ratio
+from kpiforge.telecom.base import CAPABLE_CATALOG_CTE, TERMINAL_DIM_CTE, capable_catalog, terminal_dim
 from kpiforge.telecom.config import (
     LOOKUP_MSISDNS,
     MSISDN_LENGTH,
@@ -153,3 +153,26 @@ def subscriber_lookup(summary: DataFrame, msisdns: Sequence[str] = LOOKUP_MSISDN
 
 SUBSCRIBER_LOOKUP_SQL = f"""WITH {SWITCH_DAILY_CTE}
 SELECT * FROM ssummary WHERE msisdn IN ('70000001', '70000002', '70000003')"""
+
+
+def model_switch_rate(daily: DataFrame, terminals: DataFrame, msisdn_length: int = MSISDN_LENGTH) -> DataFrame:
+    """Share of handsets with 5G switched on per model and software version: ``ter_brand_name, ter_model_name, sv, handsets,
+    handsets_on, on_share``. A handset is a number and TAC; one seen with two versions counts under each."""
+    handsets = (
+        daily.where(F.char_length("msisdn") == msisdn_length)
+        .groupBy("msisdn", "tac", "sv").agg(F.max((F.col("sum_on") > 0).cast("int")).alias("on"))
+    )
+    return (
+        handsets.join(terminal_dim(terminals), "tac", "left").groupBy("ter_brand_name", "ter_model_name", "sv")
+        .agg(F.count(F.lit(1)).alias("handsets"), F.sum("on").alias("handsets_on"))
+        .withColumn("on_share", ratio("handsets_on", "handsets"))
+    )
+
+
+MODEL_SWITCH_RATE_SQL = f"""WITH {SWITCH_DAILY_CTE},
+{TERMINAL_DIM_CTE}
+SELECT t.ter_brand_name, t.ter_model_name, s.sv, count(DISTINCT (s.msisdn, s.tac)) AS handsets,
+       count(DISTINCT (s.msisdn, s.tac)) FILTER (WHERE s.sum_on > 0) AS handsets_on,
+       count(DISTINCT (s.msisdn, s.tac)) FILTER (WHERE s.sum_on > 0) / CAST(count(DISTINCT (s.msisdn, s.tac)) AS DOUBLE) AS on_share
+FROM sdaily s LEFT JOIN tdim t ON t.tac = s.tac WHERE length(s.msisdn) = 8
+GROUP BY t.ter_brand_name, t.ter_model_name, s.sv"""

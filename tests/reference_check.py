@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "crm", "traffic", "terminals", "signalling", "app_usage", "nodes", "locations",
-    "clientes", "productos", "transacciones", "carteras", "sites", "events",
+    "clientes", "productos", "transacciones", "carteras", "sites", "clock_scans", "team_counts", "events",
 ]
 
 

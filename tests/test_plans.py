@@ -22,6 +22,6 @@ def test_bank_refresh_writes_every_visual(spark, odd):
     refresh_dir = tempfile.mkdtemp(prefix="kpiforge-refresh-")
     rows = {r["visual"]: r["row_count"] for r in refresh_report(spark, odd, refresh_dir).collect()}
     assert rows["executive_summary"] == 1
-    assert len(rows) == 16
+    assert len(rows) == 18
     summary = spark.read.parquet(f"{refresh_dir}/visuals/executive_summary")
     assert_same_rows(summary, odd, measures.EXECUTIVE_SUMMARY_SQL)
