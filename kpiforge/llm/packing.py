@@ -1,9 +1,9 @@
 """Packing tokenised documents into as few training sequences of fixed length as possible.
 
 Documents longer than a sequence are cut into full pieces and a rest. Which lengths share a sequence is decided on the
-histogram of piece lengths alone, whose size is bounded by the sequence length: a configuration linear program over
-the long pieces is solved by multiplicative weights, with a knapsack as its pricing step, and rounded down; the other
-pieces then fill the gaps best fit first, longest pieces first. The result is a short list of runs of equal sequences,
+histogram of piece lengths alone, whose size is bounded by the sequence length: a configuration linear program is
+solved by multiplicative weights, with a knapsack as its pricing step, and rounded down; the pieces that rounding
+leaves then fill the gaps best fit first, longest pieces first. The result is a short list of runs of equal sequences,
 and every piece finds its place in them by its rank among the pieces of its length.
 """
 
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -25,26 +25,47 @@ from kpiforge.llm.running import with_total_before
 
 BYTES_AT_ONCE = 1_000_000
 MAX_CACHED_WORDS = 200_000
-#: Words tokenised at once; the tokeniser's own results take about a kilobyte a word until they are reduced to ids.
-WORDS_AT_ONCE = 4_000
+#: Words tokenised as one text, such texts at a time, and the control character between them, which is a token of its own.
+WORDS_PER_CALL, GROUPS_AT_ONCE, MARK = 100, 50, b"\x01"
 END_ID = 1
-#: The linear program sees lengths in this many steps per sequence, rounded up, and pieces of at least LONG steps.
-STEPS, LONG = 64, 24
+#: The linear program sees lengths in this many steps per sequence, rounded up.
+STEPS = 256
+
+
+def _word_ids(words: list[bytes], tokenizer, mark_id: int) -> Iterator[tuple[bytes, bytes]]:
+    """Each word with its token ids. Words are tokenised many at a time with a mark between them, since every call costs more
+    than a word does; those that hold the mark themselves come on their own."""
+    plain = [w for w in words if MARK not in w]
+    groups = [plain[k : k + WORDS_PER_CALL] for k in range(0, len(plain), WORDS_PER_CALL)]
+    groups += [[w] for w in words if MARK in w]
+    for some in (groups[k : k + GROUPS_AT_ONCE] for k in range(0, len(groups), GROUPS_AT_ONCE)):
+        texts = [(b" " + MARK + b" ").join(group).decode() for group in some]
+        for group, found in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array([*found.ids, mark_id], "<u4")
+            ends = np.flatnonzero(ids == mark_id).tolist() if len(group) > 1 or MARK not in group[0] else [len(ids) - 1]
+            data = ids.tobytes()
+            yield from zip(group, (data[4 * a : 4 * b] for a, b in zip([0, *(end + 1 for end in ends)], ends)))
+
+
+@cache
+def _tokenizer(tokenizer_file: str) -> tuple:
+    """A tokeniser, the id of the mark, and the words remembered so far. A worker process keeps them for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    (mark_id,) = tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
+    return tokenizer, mark_id, {}
 
 
 def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[np.ndarray]]:
     """The token ids of each text of each list. White space always separates tokens, so every distinct word is
     tokenised once per list, and the first ones met, up to a bound, are remembered."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+    tokenizer, mark_id, known = _tokenizer(tokenizer_file)
     for part in texts:
         split = [t.encode("utf-8", "replace").split() for t in part]
         new = list(set(chain.from_iterable(split)).difference(known))
-        for words in (new[k : k + WORDS_AT_ONCE] for k in range(0, len(new), WORDS_AT_ONCE)):
-            found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            known.update(zip(words, (array("I", e.ids).tobytes() for e in found)))
+        known.update(_word_ids(new, tokenizer, mark_id))
         yield [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
         if len(known) > MAX_CACHED_WORDS:
             for word in new:
@@ -88,7 +109,7 @@ def _best_configuration(prices: np.ndarray, sizes: np.ndarray, most: np.ndarray,
     return np.minimum(config, most)
 
 
-def solve_configurations(sizes: np.ndarray, counts: np.ndarray, room: int, rounds: int = 600) -> list[tuple[np.ndarray, int]]:
+def solve_configurations(sizes: np.ndarray, counts: np.ndarray, room: int, rounds: int = 400) -> list[tuple[np.ndarray, int]]:
     """Configurations of sizes and how many sequences to fill by each, never more than there are items.
 
     Multiplicative weights look for the mix of configurations that covers every size evenly: sizes that the chosen
@@ -184,22 +205,23 @@ class _Runs:
 
 def plan_sequences(lengths: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """Rows of ``length, first rank, first sequence, pieces per sequence, offset``, sorted by length and rank: the
-    pieces of that length from that rank on fill consecutive sequences from that offset."""
-    runs = _Runs(lengths, counts, size)
+    pieces of that length from that rank on fill consecutive sequences from that offset.
+
+    The program is worth most where lengths recur and fit only in certain company. Where they are spread evenly, rounding
+    leaves it many pieces that fit badly, so the plan without it is made too and the one with fewer sequences is taken."""
     step = max(1, size // STEPS)
     steps = -(-lengths // step)
-    # Short pieces fill what the program leaves: as much room per sequence as there are short pieces for.
-    short = steps < LONG
-    spare = int(lengths[short] @ counts[short]) * size // max(1, int(lengths @ counts))
-    room = (size - spare) // step
-    long = ~short & (steps <= room)
-    classes = np.unique(steps[long])
+    classes = np.unique(steps)
     totals = np.array([counts[steps == c].sum() for c in classes], np.int64)
-    members = {c: sorted(lengths[steps == c].tolist()) for c in classes}
-    for config, n in solve_configurations(classes, totals, room):
-        runs.fill_by([members[c] for c, k in zip(classes, config) for _ in range(k)], n)
-    runs.best_fit()
-    out = np.array(runs.out, np.int64).reshape(-1, 5)
+    plans = []
+    for found in (solve_configurations(classes, totals, size // step), []):
+        runs = _Runs(lengths, counts, size)
+        members = {c: sorted(lengths[steps == c].tolist()) for c in classes}
+        for config, n in found:
+            runs.fill_by([members[c] for c, k in zip(classes, config) for _ in range(k)], n)
+        runs.best_fit()
+        plans.append(runs)
+    out = np.array(min(plans, key=lambda runs: runs.next_sequence).out, np.int64).reshape(-1, 5)
     return out[np.lexsort((out[:, 1], out[:, 0]))]
 
 

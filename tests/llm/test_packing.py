@@ -1,13 +1,16 @@
+import bisect
 import os
 import random
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from conftest import prose
 from tokenizers import Tokenizer
 
-from kpiforge.llm.packing import pack_documents, plan_sequences
+from kpiforge.llm.packing import pack_documents, plan_sequences, token_ids
 
 SIZE = 4096
 
@@ -49,14 +52,51 @@ def test_odd_rows_and_empty_tables(documents_of, odd_rows):
     assert pack_documents(documents_of([])).count() == 0
 
 
-def test_plan_places_every_piece():
-    """Lengths that only fit in certain pairs or triples: the plan needs no more sequences than the best one."""
-    lengths, counts = np.array([10, 30, 35, 60, 70, 100]), np.array([5, 40, 80, 3, 40, 7])
-    plan = plan_sequences(lengths, counts, 100)
-    by_length = defaultdict(int)
-    following = {}
-    for length, rank, _, _, _ in plan:
-        by_length[length] += 1
-        following.setdefault(length, []).append(rank)
-    assert set(by_length) == set(lengths.tolist()) and all(ranks[0] == 0 for ranks in following.values())
+def sequences_of(lengths, size=SIZE):
+    """The number of sequences of the plan, after checking that it places every piece without overfilling any."""
+    values, counts = np.unique(lengths, return_counts=True)
+    plan = plan_sequences(values, counts, size)
+    filled, placed = defaultdict(int), defaultdict(int)
+    for i, (length, rank, first, each, _) in enumerate(plan):
+        last = plan[i + 1][1] if i + 1 < len(plan) and plan[i + 1][0] == length else counts[np.searchsorted(values, length)]
+        for k in range(last - rank):
+            filled[first + k // each] += length
+        placed[length] += last - rank
+    assert placed == dict(zip(values.tolist(), counts.tolist())) and max(filled.values()) <= size
+    return len(filled)
+
+
+def best_fit(lengths, size=SIZE):
+    """Longest pieces first, each into the fullest sequence that takes it."""
+    rooms = []
+    for length in sorted(lengths.tolist(), reverse=True):
+        k = bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(k) if k < len(rooms) else size) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("lengths", [
+    np.random.default_rng(1).integers(1100, 2600, 20_000), np.random.default_rng(2).integers(1, 4097, 20_000),
+    np.array([4096] * 9 + [1] * 30),
+])
+def test_never_more_sequences_than_best_fit(lengths):
+    assert sequences_of(lengths) <= best_fit(lengths)
+
+
+def test_program_finds_lengths_that_belong_together():
+    """Three pieces of about 1365 fill a sequence, or 2700 with 1366; best fit alone puts them into worse company."""
+    lengths = np.random.default_rng(3).choice([1366, 1365, 1300, 2700, 2048, 2049, 700], 20_000)
+    assert sequences_of(lengths) < 0.97 * best_fit(lengths)
+
+
+def test_plan_of_nothing():
     assert len(plan_sequences(np.array([], np.int64), np.array([], np.int64), 100)) == 0
+
+
+def test_words_tokenised_together_equal_words_alone():
+    """Words that hold the mark between words, special tokens, and letters whose lower case depends on their place."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a\x01b \x01 x\x01 y", "ΣΑΣ Σ́ é ﬁ İstanbul", "x<|endoftext|>y <|endoftext|> don't 12'll", "\x01", "", *[prose(random.Random(k), 300) for k in range(5)]]
+    tokenizer = Tokenizer.from_file(file)
+    for text, ids in zip(texts, next(token_ids(iter([texts]), file))):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
