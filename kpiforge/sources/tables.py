@@ -7,8 +7,6 @@ narrow and filters reach the Parquet reader.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +34,3 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.tables_dir, name)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Bag union (UNION ALL) of DataFrames matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)

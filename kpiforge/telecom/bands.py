@@ -52,10 +52,6 @@ SELECT v.msisdn, v.total_ps_traffic_gb,
 FROM v, q"""
 
 
-def traffic_percentiles_exact(non_5g: DataFrame, ps: Sequence[float] = BAND_PERCENTILES) -> DataFrame:
-    return exact_percentiles(prepaid_volumes(non_5g), "total_ps_traffic_gb", ps, tie_breaker="msisdn")
-
-
 def traffic_percentiles_approx(
     non_5g: DataFrame, ps: Sequence[float] = BAND_PERCENTILES, accuracy: int = 10000
 ) -> DataFrame:
