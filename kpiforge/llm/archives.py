@@ -17,15 +17,17 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.llm.common import table
 from kpiforge.session import work_dir
+from kpiforge.sources.sinks import write_stage
 
 #: Payload bytes after which a new archive is begun. A larger page has an archive of its own.
 ARCHIVE_BYTES = 16_000_000
+#: The table beside the archives that lists them.
+LIST = "_archives"
 DICTIONARY_BYTES = 64_000
 #: Sample bytes that a dictionary is built from.
 SAMPLE_BYTES = 4_000_000
@@ -107,33 +109,34 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 def write_archives(pages: DataFrame, folder: str, date: str) -> int:
     """Write ``page_id, url, payload, refers_to`` as archives into a folder that all executors share; return how many
-    records were written. An archive appears under its name only when complete, and a repeated task replaces its own."""
+    records were written.
+
+    Every attempt of a task writes files of its own. The list of archives names those of the attempts that counted, so
+    files of lost, repeated or doubled attempts, and of earlier runs, are never read."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
-        task, attempt, number, written = TaskContext.get().partitionId(), uuid.uuid4().hex, 0, 0
-        records, size = [], 0
+        attempt, files, records, size = uuid.uuid4().hex, [], [], 0
 
         def finish() -> None:
-            unfinished = f"{path}/_unfinished-{attempt}"
-            with store.open_output_stream(unfinished) as out:
+            files.append((f"part-{attempt}-{len(files):05d}.warc.zst", len(records)))
+            with store.open_output_stream(f"{path}/{files[-1][0]}", compression=None) as out:
                 out.write(compress(records))
-            store.move(unfinished, f"{path}/part-{task:06d}-{number:05d}.warc.zst")
 
         for batch in batches:
             for page_id, url, payload, refers_to in batch.itertuples(index=False):
                 records.append(record(page_id, url, payload, None if pd.isna(refers_to) else int(refers_to), date))
                 size += len(records[-1])
-                written += 1
                 if size >= ARCHIVE_BYTES:
                     finish()
-                    records, size, number = [], 0, number + 1
+                    records, size = [], 0
         if records:
             finish()
-        yield pd.DataFrame({"n": [written]})
+        yield pd.DataFrame(files, columns=["file", "n"]).astype({"file": str, "n": "int64"})
 
-    return pages.select("page_id", "url", "payload", "refers_to").mapInPandas(write, "n long").agg(F.sum("n")).first()[0] or 0
+    written = pages.select("page_id", "url", "payload", "refers_to").mapInPandas(write, "file string, n long")
+    return write_stage(written, f"{folder}/{LIST}").agg(F.sum("n")).first()[0] or 0
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +163,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 columns = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
                 yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
 
+    listed = spark.read.parquet(f"{folder}/{LIST}").select("file")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.warc.zst").load(folder)
+    files = files.withColumn("file", F.substring_index("path", "/", -1)).join(listed, "file", "left_semi")
     return files.select("content").mapInPandas(
         parse, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
     )

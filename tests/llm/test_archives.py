@@ -60,5 +60,13 @@ def test_archive_layout():
 
 
 def test_no_pages(archived):
-    with pytest.raises(Exception):
-        archived([])
+    assert archived([]) == {}
+
+
+def test_writing_again_leaves_no_page_twice(spark, tmp_path, monkeypatch):
+    """A second attempt over the same pages in another order, which needs fewer archives, replaces the first."""
+    folder, pages = f"file://{tmp_path}/archives", [(i, "u", f"<p>{i}</p>" * 40, "x", "y", "z") for i in range(60)]
+    for rows in (pages, pages[::-1]):
+        monkeypatch.setattr("kpiforge.llm.archives.ARCHIVE_BYTES", 2_000 if rows is pages else 10**6)
+        assert write_archives(mark_revisits(spark.createDataFrame(rows, SCHEMA)), folder, "2026-01-01T00:00:00Z") == 60
+        assert sorted(r["page_id"] for r in read_archives(spark, folder).collect()) == list(range(60))
