@@ -63,19 +63,17 @@ def fails_alone(measures: Column, min_words: int = 20, max_repeat_percent: int =
     return (measures["n_words"] < min_words) | (100 * measures["n_repeat_words"] > max_repeat_percent * measures["n_words"])
 
 
-def _distinct_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document and distinct normalised line, with the number of words in all its occurrences.
+def _lines(docs: DataFrame, host: str) -> DataFrame:
+    """One row per line of every document that is not blank, with the hash of its normalised form and its number of words.
 
-    Lines are compared in lower case, without digits and with outer blanks removed; blank ones do not count."""
-    plain = F.translate(F.lower(F.coalesce("text", F.lit(""))), "0123456789\t\x0b\x0c\r", "")
-    line = F.explode(F.split(plain, "\n", -1))
+    Lines are compared in lower case, without digits and with outer blanks removed."""
+    plain = F.trim(F.translate(F.lower("line"), "0123456789\t\x0b\x0c\r", ""))
     return (
         docs.select("doc_id", F.coalesce(F.concat(F.lit("/"), F.col(host)), F.lit("")).alias("host"),
-                    F.xxhash64("text").alias("content"), line.alias("line"))
-        .select("doc_id", "host", "content", F.trim("line").alias("line"))
-        .where(F.col("line") != "")
-        .select("doc_id", "host", "content", F.xxhash64("line").alias("line"),
-                (F.length("line") - F.length(F.translate("line", " ", "")) + 1).alias("words"))
+                    F.xxhash64("text").alias("content"), F.explode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line"))
+        .select("doc_id", "host", "content", plain.alias("plain"), F.regexp_count("line", F.lit(WORD)).alias("words"))
+        .where(F.col("plain") != "")
+        .select("doc_id", "host", "content", F.xxhash64("plain").alias("line"), "words")
     )
 
 
@@ -87,7 +85,7 @@ def common_line_words(docs: DataFrame, host: str = "source", min_documents: int
     ``max_share`` of them. The document with the smallest id among those with a common line keeps it. A null host
     is a host of its own; documents without an id are never returned.
     """
-    lines = _distinct_lines(docs, host)
+    lines = _lines(docs, host)
     sizes = (
         docs.select(F.coalesce(F.concat(F.lit("/"), F.col(host)), F.lit("")).alias("host"), F.xxhash64("text").alias("content"))
         .distinct().groupBy("host").agg(F.count("*").alias("documents"))

@@ -48,5 +48,35 @@ def test_lines_common_on_a_host(documents_of):
     assert kept.columns == docs.columns and kept.count() == len(rows) - len(gone)
 
 
+def plain_verdicts(rows):
+    """The ids that the common lines of a host reject, by counting over all documents."""
+    normal = lambda line: re.sub(r"[0-9\t\x0b\x0c\r]", "", line.lower()).strip(" ")
+    hosts, texts = {}, {}
+    for doc_id, text, host in rows:
+        texts.setdefault(host, set()).add(text)
+        for line in set(map(normal, text.split("\n"))) - {""}:
+            hosts.setdefault((host, line), {}).setdefault(text, []).append(doc_id)
+    common = {k: min(i for ids in at.values() for i in ids) for k, at in hosts.items() if len(at) > 20 and len(at) > 0.1 * len(texts[k[0]])}
+    gone = set()
+    for doc_id, text, host in rows:
+        lost = sum(len(line.split()) for line in text.split("\n") if common.get((host, normal(line)), doc_id) != doc_id)
+        if len(text.split()) - lost < len(text.split()) / 3:
+            gone.add(doc_id)
+    return gone
+
+
+def test_common_lines_equal_a_plain_count(documents_of):
+    """Lines with many blanks or digits between their words count by their words, on a small and on a large host."""
+    rng, spelled = random.Random(10), str.maketrans("0123456789", "abcdefghij")
+    words = lambda n: prose(rng, n).translate(spelled)
+    wide, dated, long = "two" + " " * 200 + "words", "on 12 05 2024 at 17 30", [words(40) for _ in range(3)]
+    rows = []
+    for i in range(900):
+        parts = [words(rng.choice([25, 100])), *rng.sample([wide, dated.replace("12", str(i)), *long], rng.randrange(4))]
+        rows.append((i, "\n".join(parts), "small" if i % 9 == 0 else "large"))
+    found = {r["doc_id"] for r in quality_verdicts(documents_of(rows)).where("not kept and not base_failed").collect()}
+    assert found == plain_verdicts(rows) and 20 < len(found) < 880
+
+
 def test_empty_tables(documents_of):
     assert quality_verdicts(documents_of([])).count() == 0 and keep_good(documents_of([])).count() == 0
