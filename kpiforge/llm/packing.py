@@ -24,7 +24,7 @@ from kpiforge.llm.common import slices, staged, table
 from kpiforge.llm.running import with_total_before
 
 BYTES_AT_ONCE = 1_000_000
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 500_000
 #: Words tokenised as one text, such texts at a time, and the control character between them, which is a token of its own.
 WORDS_PER_CALL, GROUPS_AT_ONCE, MARK = 100, 50, b"\x01"
 END_ID = 1
