@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.session import work_dir
@@ -30,6 +32,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return write_stage(df, f"{work_dir(df.sparkSession, purpose)}/table")
 
 
+@contextmanager
+def passing_stages(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``staged`` whose tables go when the block ends. Results must be written elsewhere by then."""
+    folder = work_dir(spark, purpose)
+    try:
+        yield lambda df, name: write_stage(df, f"{folder}/{name}-{uuid4().hex[:12]}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table(spark, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -16,14 +16,14 @@ shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.llm.common import slices, staged, table
+from kpiforge.llm.common import passing_stages, slices, staged, table
 from kpiforge.llm.components import connected_components
 from kpiforge.llm.hashing import WindowHasher, mix, word_hashes
 
@@ -38,9 +38,12 @@ NODE = 8
 PAIRS = 16
 #: Shingles in one block of a crowd; larger crowds are compared block by block.
 BLOCK = 100_000
-#: Ids up to which the texts with candidate links are picked by a broadcast of these ids (8 bytes each).
+#: Ids up to which the texts to compare are picked by a broadcast of these ids (8 bytes each).
 MAX_BROADCAST_IDS = 1_000_000
 
+#: Writes a table under a name and continues from it.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 _SEEDS = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -120,7 +123,14 @@ def _candidates(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
         yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "alike": alike[near]})
 
 
-def _confirmed(links: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _texts_of(ids: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
+    """The documents with these ids, so that only texts that are compared are shuffled."""
+    ids = stage(ids.distinct(), "ids")
+    few = ids.count() <= MAX_BROADCAST_IDS
+    return stage(docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi"), "texts")
+
+
+def _confirmed(links: DataFrame, docs: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """The links whose texts share at least ``percent`` of the union of their full shingle sets."""
 
     @F.pandas_udf("boolean")
@@ -136,9 +146,7 @@ def _confirmed(links: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 out[part.start + k] = 100 * shared >= percent * (high - low - shared) > 0
         return pd.Series(out)
 
-    ids = staged(links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
-    few = ids.count() <= MAX_BROADCAST_IDS
-    texts = staged(docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi"), "near-duplicate-texts")
+    texts = _texts_of(links.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, stage)
     return (
         links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -181,7 +189,7 @@ def _links_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)}, dtype="int64")
 
 
-def _crowd_links(classes: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _crowd_links(classes: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """Links between similar texts of different groups that share a pair of minwise hashes."""
     pair = F.explode(F.sequence(F.lit(0), F.lit(PAIRS - 1))).alias("pair")
     # Texts that share a small first node have been compared, so what is left to find lies between texts of large ones.
@@ -191,11 +199,11 @@ def _crowd_links(classes: DataFrame, groups: DataFrame, docs: DataFrame, percent
     nodes = classes.select("doc_id", node)
     large = nodes.groupBy("node").count().where(F.col("count") > NODE).select("node")
     crowded = nodes.join(large, "node", "left_semi").select("doc_id").distinct()
-    met = staged(
+    met = stage(
         classes.join(crowded, "doc_id", "left_semi").join(groups.toDF("doc_id", "group"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group"), "minima", pair)
         .select("doc_id", "n_shingles", "group", F.xxhash64("pair", F.substring("minima", F.col("pair") * 8 + 1, F.lit(8))).alias("crowd")),
-        "near-duplicate-meetings",
+        "meetings",
     )
     crowds = (
         met.groupBy("crowd").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.sum("n_shingles").alias("total"))
@@ -204,34 +212,28 @@ def _crowd_links(classes: DataFrame, groups: DataFrame, docs: DataFrame, percent
     # Each text goes to every pair of two blocks that has its own, so any two texts of a crowd meet.
     block, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     apart = (F.col("block") != F.col("other")) | (F.col("blocks") == 1)
-    members = staged(
+    members = stage(
         met.join(crowds, "crowd").select("doc_id", "group", "crowd", "blocks", block.alias("block"), other.alias("other")).where(apart)
         .select("doc_id", "group", "crowd", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")),
-        "near-duplicate-crowds",
+        "crowds",
     )
     return (
-        members.join(docs, "doc_id").groupBy("crowd", "row", "column")
+        members.join(_texts_of(members.select("doc_id"), docs, stage), "doc_id").groupBy("crowd", "row", "column")
         .applyInPandas(lambda rows: _links_across(rows, percent), "a long, b long").distinct()
     )
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Every document with the group of near-duplicates it belongs to.
-
-    Two documents are linked if their sets of five-word shingles share at least ``percent`` of their union. Returns
-    ``doc_id, n_shingles, component_id`` (the smallest id reachable over links, itself included) and ``kept`` (whether
-    it is that one). Documents without words are linked with nothing. Rows without an id are left out; rows that
-    repeat an id and a text are one document.
-    """
+def _groups(docs: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """The result of ``near_duplicate_groups``, read from tables that ``stage`` writes."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    signed = staged(
-        docs.mapInPandas(_signatures, "doc_id long, n_shingles long, sequence long, minima binary"), "near-duplicate-signatures"
+    signed = stage(
+        docs.mapInPandas(_signatures, "doc_id long, n_shingles long, sequence long, minima binary"), "signatures"
     )
     worded = signed.where(F.col("n_shingles") > 0)
-    classes = staged(
+    classes = stage(
         worded.groupBy("sequence", "n_shingles").agg(F.min(F.struct("doc_id", "minima")).alias("first"))
         .select("sequence", "n_shingles", "first.doc_id", "first.minima"),
-        "near-duplicate-classes",
+        "classes",
     )
     width = 4 * LEVELS
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
@@ -243,28 +245,28 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select(path.alias("path"), "doc_id", "n_shingles", "sketch")
         .repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
     )
-    links = staged(
+    links = stage(
         ordered.mapInPandas(lambda rows: _candidates(rows, percent), "a long, b long, alike long").distinct(),
-        "near-duplicate-candidates",
+        "candidates",
     )
     # First each document's most similar earlier one, which joins up most groups; then what could still connect two.
     best = links.groupBy("b").agg(F.max(F.struct("alike", "a")).alias("best")).select("best.a", "b")
-    sure = staged(_confirmed(best, docs, percent), "near-duplicate-links")
-    groups = connected_components(sure)
+    sure = stage(_confirmed(best, docs, percent, stage), "links")
+    groups = connected_components(sure, stage)
     a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
-    rest = staged(
+    rest = stage(
         links.join(best, ["a", "b"], "left_anti").join(a, "a", "left").join(b, "b", "left")
         .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"),
-        "near-duplicate-rest",
+        "rest",
     )
     if not rest.isEmpty():
-        more = staged(_confirmed(rest, docs, percent), "near-duplicate-links")
+        more = stage(_confirmed(rest, docs, percent, stage), "links")
         if not more.isEmpty():
             sure = sure.union(more)
-            groups = connected_components(sure)
-    across = staged(_crowd_links(classes, groups, docs, percent), "near-duplicate-links")
+            groups = connected_components(sure, stage)
+    across = stage(_crowd_links(classes, groups, docs, percent, stage), "links")
     if not across.isEmpty():
-        groups = connected_components(sure.union(across))
+        groups = connected_components(sure.union(across), stage)
     classes = classes.select("sequence", "n_shingles", F.col("doc_id").alias("id")).join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return (
@@ -274,6 +276,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Every document with the group of near-duplicates it belongs to.
+
+    Two documents are linked if their sets of five-word shingles share at least ``percent`` of their union. Returns
+    ``doc_id, n_shingles, component_id`` (the smallest id reachable over links, itself included) and ``kept`` (whether
+    it is that one). Documents without words are linked with nothing. Rows without an id are left out; rows that
+    repeat an id and a text are one document.
+    """
+    with passing_stages(docs.sparkSession, "near-duplicates") as stage:
+        return staged(_groups(docs, percent, stage), "near-duplicate-groups")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The documents without all but the first of each group of near-duplicates, with all their columns."""
     copies = near_duplicate_groups(docs, percent).where(~F.col("kept")).select("doc_id")
