@@ -31,6 +31,26 @@ def test_wrappers_named_after_what_is_beside_the_article():
             assert extract(f"<body><div class=menu>Menu</div>{page}</body>") == text
 
 
+def test_ratios_tell_menus_from_lists_in_the_article():
+    """Neither list has a name: only the text and punctuation of their paths set them apart."""
+    prose = f"<p>{SENTENCE * 2}</p>" * 3
+    labels = "<ul>" + "<li><a href=/x>Travel</a></li>" * 6 + "</ul>"
+    sources = "<ol>" + f"<li><a href=/y>{SENTENCE * 3}</a></li>" * 3 + "</ol>"
+    found = extract(f"<body><div><h1>High and dry</h1>{labels}{prose}{sources}</div></body>").split("\n\n")
+    assert found == ["High and dry", *[(SENTENCE * 2).strip()] * 3, *[(SENTENCE * 3).strip()] * 3]
+
+
+def test_sections_with_names_of_labels_stay_where_they_hold_prose():
+    parts = f"<section class=social-history><p>{SENTENCE}</p></section><p class=legal>{SENTENCE}</p><div class=social>Share</div>"
+    found = extract(f"<body><article><p>{SENTENCE * 3}</p>{parts}<div class=comments><p>{SENTENCE}</p></div></article></body>")
+    assert found.split("\n\n") == [(SENTENCE * 3).strip(), SENTENCE.strip(), SENTENCE.strip()]
+
+
+def test_menus_go_at_any_depth():
+    page = "<div>" * 3000 + f"<nav>Menu</nav><div class=menu>Home</div><p>{SENTENCE}</p>" + "</div>" * 3000
+    assert extract(page) == SENTENCE.strip()
+
+
 def test_damaged_and_odd_pages(spark):
     deep = "<div>" * 5000 + "deep text" + "</div>" * 5000
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain words"), (5, "u", "<p>open <b>tags<p>here &#x41;&bogus; &lt;"),
