@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_bucketed_stage(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write a stage table to ``path`` in buckets of ``key`` and continue from what was written.
+
+    Tables written like this join and aggregate on ``key`` without another shuffle. There are as many buckets as
+    the session has shuffle partitions. Buckets need a catalog table; it is named after the path, so that a rerun
+    replaces it."""
+    spark = df.sparkSession
+    name = f"stage_{uuid5(NAMESPACE_URL, path).hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).option("path", path).saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def run_concurrently(writes: Sequence[Callable[[], object]], max_jobs: int = 4) -> list:
     """Run independent writes as concurrent Spark jobs and return their results in order.
 
