@@ -10,6 +10,7 @@ and every piece finds its place in them by its rank among the pieces of its leng
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -27,6 +28,9 @@ BYTES_AT_ONCE = 1_000_000
 MAX_CACHED_WORDS = 500_000
 #: Words tokenised as one text, such texts at a time, and the control character between them, which is a token of its own.
 WORDS_PER_CALL, GROUPS_AT_ONCE, MARK = 100, 50, b"\x01"
+PUNCTUATION = string.punctuation.encode()
+#: The bytes of the letters up to ÿ in UTF-8. Of the characters made of such bytes alone, all are letters.
+LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº").encode()
 END_ID = 1
 #: The linear program sees lengths in this many steps per sequence, rounded up.
 STEPS = 256
@@ -47,29 +51,79 @@ def _word_ids(words: list[bytes], tokenizer, mark_id: int) -> Iterator[tuple[byt
             yield from zip(group, (data[4 * a : 4 * b] for a, b in zip([0, *(end + 1 for end in ends)], ends)))
 
 
-@cache
-def _tokenizer(tokenizer_file: str) -> tuple:
-    """A tokeniser, the id of the mark, and the words remembered so far. A worker process keeps them for its next tasks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class _Words(dict):
+    """The token ids of words, tokenised many at a time. The first words met, up to a bound, are remembered.
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    (mark_id,) = tokenizer.encode(MARK.decode(), add_special_tokens=False).ids
-    return tokenizer, mark_id, {}
+    A word that is looked up and not known gets an empty place, which ``learn`` fills. Most new words are known ones in
+    other case or with other punctuation behind them. If the tokeniser ignores case and always parts letters from
+    punctuation, the two are looked up on their own. Letters end in the only token that can end a word, so no mark is
+    needed between them.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        (self.mark_id,) = ids(MARK.decode())
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.parted = self.ends[ids("a!")].tolist() == [True, True] and ids("A") == ids("a")
+        self.new: dict[bytes, bytearray] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def __missing__(self, word: bytes) -> bytearray:
+        self[word] = self.new[word] = place = bytearray()
+        return place
+
+    def _letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """The token ids of each word of letters."""
+        groups = [words[k : k + WORDS_PER_CALL] for k in range(0, len(words), WORDS_PER_CALL)]
+        for some in (groups[k : k + GROUPS_AT_ONCE] for k in range(0, len(groups), GROUPS_AT_ONCE)):
+            texts = [b" ".join(group).decode() for group in some]
+            for group, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends, data = (np.flatnonzero(self.ends[ids]) + 1).tolist(), ids.tobytes()
+                yield from (data[4 * a : 4 * b] for _, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
+
+    def learn(self) -> None:
+        """Fill the places of all new words."""
+        new, whole, cut = self.new, [], []
+        for word in new:
+            first = word.rstrip(PUNCTUATION)
+            if self.parted and first and not first.translate(None, LATIN_LETTERS):
+                cut.append((word, first.lower(), word[len(first) :]))
+            else:
+                whole.append(word)
+        letters = list({first for _, first, _ in cut}.difference(self.parts))
+        behind = list({rest for _, _, rest in cut}.difference(self.parts))
+        self.parts.update(zip(letters, self._letters(letters)))
+        self.parts.update(_word_ids(behind, self.tokenizer, self.mark_id))
+        for word, first, rest in cut:
+            new[word][:] = self.parts[first] + self.parts[rest]
+        for word, ids in _word_ids(whole, self.tokenizer, self.mark_id):
+            new[word][:] = ids
+        self.new = {}
+        for known, added in ((self.parts, (*letters, *behind)), (self, new)):
+            if len(known) > MAX_CACHED_WORDS:
+                for word in added:
+                    del known[word]
+
+
+#: A worker process keeps the words for its next tasks.
+_words = cache(_Words)
 
 
 def token_ids(texts: Iterator[list[str]], tokenizer_file: str) -> Iterator[list[np.ndarray]]:
     """The token ids of each text of each list. White space always separates tokens, so every distinct word is
     tokenised once per list, and the first ones met, up to a bound, are remembered."""
-    tokenizer, mark_id, known = _tokenizer(tokenizer_file)
+    words = _words(tokenizer_file)
     for part in texts:
-        split = [t.encode("utf-8", "replace").split() for t in part]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(_word_ids(new, tokenizer, mark_id))
-        yield [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
-        if len(known) > MAX_CACHED_WORDS:
-            for word in new:
-                del known[word]
+        found = [[*map(words.__getitem__, t.encode("utf-8", "replace").split())] for t in part]
+        words.learn()
+        yield [np.frombuffer(b"".join(ids), "<u4") for ids in found]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, length: int) -> DataFrame:

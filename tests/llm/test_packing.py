@@ -4,12 +4,14 @@ import random
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from conftest import prose
 from tokenizers import Tokenizer
 
+from kpiforge.llm import packing
 from kpiforge.llm.packing import pack_documents, plan_sequences, token_ids
 
 SIZE = 4096
@@ -100,3 +102,23 @@ def test_words_tokenised_together_equal_words_alone():
     tokenizer = Tokenizer.from_file(file)
     for text, ids in zip(texts, next(token_ids(iter([texts]), file))):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_case_and_punctuation_are_not_tokenised_anew():
+    """Words that differ from known ones only in case or in the punctuation behind them reach the tokeniser no more; marks
+    that belong to a letter, digits and other scripts are still seen whole."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing._Words(file)
+    asked = []
+    encode = words.tokenizer.encode_batch_fast
+    words.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, **options: asked.extend(texts) or encode(texts, **options))
+    for text in ("harbour, schön!!", "Harbour, HARBOUR!! schön, SCHöN!! harbour,"):
+        seen = len(asked)
+        for word in text.encode().split():
+            words[word]
+        words.learn()
+    assert seen and len(asked) == seen
+    odd = ["H̱, T̈! W̊", "İ, İ! ÉÈ. é, ×, a×, ªº.", "it's IT'S, 's S' d'", "a1, 1! x² Ωμ, Жж! 漢字,  a,", "á, ́, ,a a,b", "\x01, a\x01,"]
+    tokenizer = Tokenizer.from_file(file)
+    for text, ids in zip(odd, next(token_ids(iter([odd]), file))):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
