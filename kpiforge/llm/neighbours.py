@@ -4,22 +4,28 @@ A graph links the vectors of a bounded sample to their nearest neighbours in it.
 that separate few links, and a small neural network learns from the sample which parts hold the neighbours of a vector.
 The network then assigns every vector to its most probable part and every query to its several most probable parts, whose
 vectors are compared with the query exactly. How many parts a query visits is set by the recall measured on the sample.
+Queries visit their parts in a few rounds, the most probable first. Later rounds only return vectors that can still be
+among the nearest, so that the rows returned grow with the queries and hardly with the visits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from kpiforge.llm.common import hash_sample, staged, table
 
 #: Vectors of a part are compared in blocks of about so many, queries in blocks of about so many.
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 10_000, 2_000
+#: Blocks that a query visits in the first round, and how many times those visited before a later round visits.
+FIRST_VISITS, MORE_VISITS = 4, 8
 
 
 @dataclass
@@ -120,16 +126,19 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: value(x) != 0), F.lit(False))
 
 
-def _closest(query: np.ndarray, rows: np.ndarray, ids: np.ndarray, near: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of the ``k`` closest rows. ``near`` may be off by rounding, so that rows close to the last
-    place are scored again, each in the same way wherever it stands."""
-    if len(near) > k + 1:
-        last = np.partition(near, len(near) - k - 1)[len(near) - k - 1]
+def _closest(
+    query: np.ndarray, rows: np.ndarray, ids: np.ndarray, near: np.ndarray, own: int, k: int, least: float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of the ``k`` closest rows, without those that score below ``least``. ``near`` may be off by
+    rounding, so that rows close to the last place are scored again, each in the same way wherever it stands."""
+    last = np.partition(near, len(near) - k - 1)[len(near) - k - 1] if len(near) > k + 1 else -np.inf
+    if (last := max(last, least)) > -np.inf:
         at = np.flatnonzero(near >= last - 1e-9 * max(1.0, abs(last)))
     else:
         at = np.arange(len(near))
     at = at[ids[at] != own]
     score = (rows[at] * query).sum(axis=1)
+    at, score = at[score >= least], score[score >= least]
     best = np.lexsort((ids[at], -score))[:k]
     return ids[at][best], score[best]
 
@@ -154,6 +163,8 @@ def nearest_neighbours(
         parts *= 2
     router = fit_router(np.stack(sample.to_list()) if len(sample) else np.empty((0, 1)), parts, k)
     shared = spark.sparkContext.broadcast(router)
+    # Single precision holds the components of a table that has no more.
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         router = shared.value
@@ -162,7 +173,7 @@ def nearest_neighbours(
                 values = np.stack(batch["vector"].to_list())
                 order = np.argsort(-router.scores(values), axis=1)[:, : router.visits]
                 yield pd.DataFrame({
-                    "vec_id": batch["vec_id"], "asks": batch["asks"], "vector": [v.tobytes() for v in values],
+                    "vec_id": batch["vec_id"], "asks": batch["asks"], "vector": [v.tobytes() for v in values.astype(kind)],
                     "parts": list(order.astype(np.int32)),
                 })
 
@@ -172,33 +183,53 @@ def nearest_neighbours(
     asked = {r[0]: r[1] for r in assigned.where("asks").select(F.explode("parts").alias("part")).groupBy("part").count().collect()}
     blocks = lambda counts, most: F.array(*[F.lit(-(-counts.get(p, 0) // most) or 1) for p in range(parts)])
     row_blocks, query_blocks = blocks(held, ROWS_PER_BLOCK), blocks(asked, QUERIES_PER_BLOCK)
-    own = F.xxhash64("vec_id")
     spread = lambda counts: F.explode(F.sequence(F.lit(0), F.get(counts, F.col("part")) - 1))
     stored = (
         assigned.select("vec_id", "vector", F.get("parts", F.lit(0)).alias("part"))
-        .withColumn("row_block", F.pmod(own, F.get(row_blocks, F.col("part")))).withColumn("query_block", spread(query_blocks))
-    )
-    asking = (
-        assigned.where("asks").select("vec_id", "vector", F.explode("parts").alias("part"))
-        .withColumn("query_block", F.pmod(own, F.get(query_blocks, F.col("part")))).withColumn("row_block", spread(row_blocks))
+        .withColumn("row_block", F.pmod(F.xxhash64("vec_id"), F.get(row_blocks, F.col("part")))).withColumn("query_block", spread(query_blocks))
     )
     keys = [F.col(c).cast("int") for c in ("part", "row_block", "query_block")]
 
     def compare(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        asked, found, scores = [], [], []
         if len(queries) and len(rows):
             ids = rows["vec_id"].to_numpy()
-            values, wanted = (np.frombuffer(b"".join(t["vector"]), np.float64).reshape(len(t), -1) for t in (rows, queries))
+            values, wanted = (np.frombuffer(b"".join(v), kind).reshape(len(v), -1).astype(float) for v in (rows["vector"], queries["query"]))
+            owns, bounds = queries["query_id"].to_numpy(), queries["least"].fillna(-np.inf).to_numpy(float)
             for start in range(0, len(wanted), 200):
                 near = wanted[start : start + 200] @ values.T
-                for q, line, own in zip(wanted[start:], near, queries["vec_id"].iloc[start:]):
-                    best, score = _closest(q, values, ids, line, own, k)
-                    found.append(pd.DataFrame({"query_id": own, "vec_id": best, "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    matches = asking.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+                for q, line, own, least in zip(wanted[start:], near, owns[start:], bounds[start:]):
+                    best, score = _closest(q, values, ids, line, own, k, least)
+                    asked.append(np.full(len(best), own))
+                    found.append(best)
+                    scores.append(score)
+        join = lambda parts: np.concatenate(parts) if parts else []
+        return pd.DataFrame({"query_id": join(asked), "vec_id": join(found), "score": join(scores)})
+
+    def nearest(matches: list[DataFrame]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return reduce(DataFrame.unionByName, matches).withColumn("rank", rank).where(F.col("rank") <= k)
+
+    matches: list[DataFrame] = []
+    most_blocks = max(-(-n // ROWS_PER_BLOCK) for n in (1, *held.values()))
+    start, stop = 0, FIRST_VISITS
+    while start < router.visits * most_blocks:
+        asking = assigned.where("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("parts").alias("visits"))
+        if matches:
+            # What scores below the last of ``k`` rows found so far is not among the nearest.
+            last = nearest(matches).where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+            asking = asking.join(last, "query_id", "left")
+        else:
+            asking = asking.withColumn("least", F.lit(None).cast("double"))
+        asking = (
+            asking.select("query_id", "query", "least", F.posexplode("visits").alias("visit", "part"))
+            .withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.get(query_blocks, F.col("part")))).withColumn("row_block", spread(row_blocks))
+            .where((F.col("visit") * most_blocks + F.col("row_block")).between(start, stop - 1)).drop("visit")
+        )
+        pairs = asking.groupBy(*keys).cogroup(stored.groupBy(*keys))
+        matches.append(staged(pairs.applyInPandas(compare, "query_id long, vec_id long, score double"), "neighbour-matches"))
+        start, stop = stop, stop * (1 + MORE_VISITS)
+    return nearest(matches).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

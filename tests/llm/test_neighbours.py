@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from kpiforge.llm import neighbours
 from kpiforge.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int, vector string, parts string"
@@ -48,3 +49,25 @@ def test_many_equal_vectors(spark):
     vectors[::3] = 3.0
     found = by_query(nearest_neighbours(table(spark, range(6000), vectors), F.col("vec_id") == 3000, sample_size=3000).collect())
     assert [v for v, _ in found[3000]] == [3 * k for k in range(20)]
+
+
+def test_later_visits_return_only_what_can_be_nearest(spark, monkeypatch):
+    """Evenly spread vectors, of which queries must visit most parts: the rows returned stay far below 20 for every visit,
+    and none of the nearest in the visited parts is lost."""
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(16000, 32)).astype(np.float32).astype(float)
+    routers, written = [], []
+    fit, staged = neighbours.fit_router, neighbours.staged
+    monkeypatch.setattr(neighbours, "fit_router", lambda *a: routers.append(fit(*a)) or routers[-1])
+    monkeypatch.setattr(neighbours, "staged", lambda df, purpose: written.append((purpose, staged(df, purpose))) or written[-1][1])
+    rows = table(spark, range(16000), vectors)
+    found = by_query(nearest_neighbours(rows, F.col("vec_id") % 100 == 0, sample_size=3000, rows_per_part=500).collect())
+    (router,) = routers
+    assert router.parts == 32 and router.visits > 8
+    returned = sum(df.count() for purpose, df in written if purpose == "neighbour-matches")
+    assert 160 * 20 <= returned < 0.7 * 160 * 20 * router.visits
+    order = np.argsort(-router.scores(vectors), axis=1)
+    for q, best in found.items():
+        exact = np.where(np.isin(order[:, 0], order[q, : router.visits]), vectors @ vectors[q], -np.inf)
+        exact[q] = -np.inf
+        assert [v for v, _ in best] == np.argsort(-exact)[:20].tolist()
