@@ -2,14 +2,11 @@ import os
 import tempfile
 
 import pytest
+from reference_check import data_root
 
 from kpiforge.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="kpiforge-tests-")

@@ -4,12 +4,11 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import data_root
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from kpiforge.telecom import adoption, campaigns, jobs, priority, switch
-from reference_check import assert_same_rows
+from reference_check import assert_same_rows, data_root
 
 REPORTS = {
     "retention": (jobs.tel_5g_retention, adoption.RETENTION_SQL),

@@ -5,10 +5,9 @@ import os
 from decimal import Decimal
 
 import pytest
-from conftest import data_root
 
 from kpiforge.banking import jobs, slicers
-from reference_check import assert_same_rows
+from reference_check import assert_same_rows, data_root
 
 D = dt.date
 REPORTS = {"cube": (jobs.bank_report_cube, slicers.REPORT_CUBE_SQL), "calendar roles": (jobs.bank_calendar_roles, slicers.CALENDAR_ROLES_SQL)}

@@ -4,10 +4,9 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import data_root
 
 from kpiforge.rollout import jobs, teams
-from reference_check import assert_same_rows
+from reference_check import assert_same_rows, data_root
 
 D, T = dt.date, dt.datetime
 REPORTS = {"behind": (jobs.rollout_teams_behind, teams.TEAMS_BEHIND_SQL), "weekly": (jobs.rollout_weekly_report, teams.WEEKLY_REPORT_SQL)}
